@@ -11,6 +11,13 @@ from marketframe.schemas import SNAPSHOT_SCHEMA
 CORRUPT = "_corrupt_record"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scan_json(
     spark: SparkSession,
     path: str,
@@ -26,6 +33,13 @@ def scan_json(
     be parsed.  A broken file never fails the read.
     """
     full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    if not path_exists(spark, path):
+        empty = spark.createDataFrame([], full).select(
+            "*",
+            F.lit(None).cast("string").alias("source_file"),
+            F.lit(None).cast("timestamp").alias("file_modification_time"),
+        )
+        return empty.drop(CORRUPT), empty.select("source_file")
     raw = (
         spark.read.schema(full)
         .option("recursiveFileLookup", "true")
@@ -51,8 +65,19 @@ def scan_json(
     return rows, bad_files
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet landing files with their source file and modification time."""
+def scan_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read Parquet landing files with their source file and modification time.
+
+    A missing folder gives no rows (with ``schema`` when given).
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema or T.StructType()).select(
+            "*",
+            F.lit(None).cast("string").alias("source_file"),
+            F.lit(None).cast("timestamp").alias("file_modification_time"),
+        )
     return spark.read.option("recursiveFileLookup", "true").parquet(path).select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),

@@ -24,6 +24,7 @@ so the commit and state records never mix with table rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 import uuid
@@ -96,10 +97,41 @@ class TableStore:
                 out.append((load_id, kind))
         return out
 
-    def _commit(self, name: str, load_id: str, kind: str) -> None:
+    def _commit(self, name: str, load_id: str, kind: str, schema: T.StructType) -> None:
+        # The marker holds the load's schema, so a load without rows (no
+        # data files) still reads as an empty table of the right shape.
         marker = f"{time.time_ns():020d}_{load_id}.{kind}"
         fs, p = self._fs(os.path.join(self.location(name), "_commits", marker))
-        fs.create(p, False).close()
+        out = fs.create(p, False)
+        out.write(bytearray(schema.json().encode("utf-8")))
+        out.close()
+
+    def _schema_of(self, name: str, load_id: str) -> T.StructType:
+        fs, p = self._fs(os.path.join(self.location(name), "_commits"))
+        for st in fs.listStatus(p):
+            n = st.getPath().getName()
+            if n.split("_", 1)[-1].rsplit(".", 1)[0] == load_id:
+                stream = fs.open(st.getPath())
+                jvm = self.spark.sparkContext._jvm
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                return T.StructType.fromJson(json.loads(text))
+        raise FileNotFoundError(load_id)
+
+    def _read_load(self, name: str, load_id: str) -> DataFrame:
+        path = os.path.join(self.location(name), f"load_id={load_id}")
+        if self._has_files(path) and self._has_data(path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], self._schema_of(name, load_id))
+
+    def _has_data(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            n = it.next().getPath().getName()
+            if n.endswith(".parquet"):
+                return True
+        return False
 
     def exists(self, name: str) -> bool:
         return bool(self.commits(name))
@@ -119,10 +151,15 @@ class TableStore:
         loc = self.location(name)
         snaps = [lid for lid, kind in commits if kind == "snapshot"]
         if snaps:
-            return self.spark.read.parquet(os.path.join(loc, f"load_id={snaps[-1]}")).withColumn(
-                "load_id", F.lit(snaps[-1])
-            )
-        paths = [os.path.join(loc, f"load_id={lid}") for lid, _ in commits]
+            return self._read_load(name, snaps[-1]).withColumn("load_id", F.lit(snaps[-1]))
+        paths = [
+            os.path.join(loc, f"load_id={lid}")
+            for lid, _ in commits
+            if self._has_data(os.path.join(loc, f"load_id={lid}"))
+        ]
+        if not paths:
+            schema = self._schema_of(name, commits[-1][0])
+            return self.spark.createDataFrame([], schema).withColumn("load_id", F.lit(None).cast("string"))
         return self.spark.read.option("basePath", loc).parquet(*paths)
 
     # -- writes ------------------------------------------------------------
@@ -133,7 +170,7 @@ class TableStore:
             return load_id
         target = os.path.join(self.location(name), f"load_id={load_id}")
         df.write.mode("overwrite").parquet(target)
-        self._commit(name, load_id, "append")
+        self._commit(name, load_id, "append", df.schema)
         return load_id
 
     def overwrite(
@@ -156,7 +193,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self._commit(name, load_id, "snapshot")
+        self._commit(name, load_id, "snapshot", df.schema)
         return load_id
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
