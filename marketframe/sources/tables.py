@@ -188,6 +188,8 @@ class TableStore:
         its own current contents.
         """
         load_id = load_id or new_load_id()
+        if load_id in {lid for lid, _ in self.commits(name)}:
+            return load_id
         target = os.path.join(self.location(name), f"load_id={load_id}")
         writer = df.write.mode("overwrite")
         if partition_by:
