@@ -499,3 +499,31 @@ def filter_after_watermark_query(
         "base_currency", "exchange_date", "currency", "rate", "ingested_at"
     )
     return filter_after_watermark(r, "exchange_date", mark)
+
+
+def rate_factor_betas_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit of each currency's daily log change on the carried price changes."""
+    from marketframe.operators.models import rate_factor_betas
+
+    return rate_factor_betas(gold(spark, folder))
+
+
+def return_factor_pca_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Main common factors of daily currency moves and their variance shares."""
+    from marketframe.operators.models import return_factor_pca
+
+    return return_factor_pca(rate_changes(spark, folder))
+
+
+def currency_return_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Currencies grouped by how alike their daily moves behave."""
+    from marketframe.operators.models import currency_return_clusters
+
+    return currency_return_clusters(rate_changes(spark, folder))
+
+
+def next_day_rate_direction_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a rise in each currency's rate the next day."""
+    from marketframe.operators.models import next_day_rate_direction
+
+    return next_day_rate_direction(gold(spark, folder))
