@@ -81,3 +81,51 @@ def test_backfill_picks_latest_fetch(spark):
     got = ingest.historical_backfill(df, dt.date(2024, 1, 10), 14).collect()
     assert [(r.request_date, r.response_id) for r in got] == [(dt.date(2024, 1, 8), 2)]
     assert ingest.historical_backfill(df, dt.date(2024, 1, 10), 0).count() == 0
+
+
+def _outcome_by_rules(status, body):
+    """The triage rules restated in plain Python with a strict JSON parser."""
+    import json
+
+    if status is None or status >= 500:
+        return "temporary_error"
+    if 400 <= status <= 499:
+        return "permanent_error"
+    if body is None or body.strip() == "":
+        return "malformed_json"
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(obj, dict):
+        return "invalid_schema"
+    if "date" in obj:
+        date = obj["date"]
+    else:
+        date = obj.get("updated")
+    if not isinstance(date, str) or not isinstance(obj.get("base"), str):
+        return "invalid_schema"
+    results = obj.get("results")
+    if not isinstance(results, dict):
+        return "invalid_schema"
+    for v in results.values():
+        if isinstance(v, bool) or v is None:
+            return "invalid_schema"
+        if isinstance(v, str):
+            try:
+                float(v)
+            except ValueError:
+                return "invalid_schema"
+        elif not isinstance(v, (int, float)):
+            return "invalid_schema"
+    return "ok"
+
+
+def test_triage_matches_rules_on_captured_responses(spark, sf01, odd):
+    import os
+
+    for folder in (sf01, odd):
+        df = spark.read.parquet(os.path.join(folder, "rate_responses.parquet"))
+        want = {r.response_id: _outcome_by_rules(r.status_code, r.body) for r in df.collect()}
+        got = {r.response_id: r.outcome for r in ingest.triage_responses(df).collect()}
+        assert got == want
