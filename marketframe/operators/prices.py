@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.columns import filter_assets
 from marketframe.operators.common import calendar_date, latest_by, run_time
 from marketframe.schemas import ASSET_COLUMNS, DOWNLOAD_COLUMNS
 
@@ -64,7 +65,7 @@ def widen_prices(prices: DataFrame, assets: dict[str, str] | None = None) -> Dat
     hash aggregation with map-side combine and no extra job to find them.
     """
     assets = assets or ASSET_COLUMNS
-    listed = prices.where(F.col("asset").isin(list(assets)))
+    listed = filter_assets(prices, list(assets))
     return listed.groupBy("market_date").agg(
         *[
             F.max(F.when(F.col("asset") == F.lit(t), F.col("value"))).alias(c)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import month_of
 from marketframe.operators import prices, rates
+from marketframe.operators.columns import filter_unprocessed
 from marketframe.operators.merge import merge_changed_only, merge_replace_all
 from marketframe.plans import bronze
 from marketframe.schemas import PRICE_KEYS, RATE_KEYS, SILVER_PRICE_COLUMNS, SILVER_RATE_COLUMNS
@@ -75,7 +76,7 @@ def merge_daily_rates(store: TableStore, run_ts: dt.datetime) -> dict:
     raw = store.read_raw(bronze.RATES_DAILY)
     if raw is None:
         return {"read": 0, "written": 0, "rejected": 0}
-    pending = raw.where(F.col("processed_at").isNull())
+    pending = filter_unprocessed(raw)
     loads = [r[0] for r in pending.select("load_id").distinct().collect()]
     if not loads:
         return {"read": 0, "written": 0, "rejected": 0}
@@ -105,7 +106,7 @@ def merge_prices(store: TableStore, run_ts: dt.datetime) -> dict:
     raw = store.read_raw(bronze.PRICES)
     if raw is None:
         return {"read": 0, "written": 0}
-    pending = raw.where(F.col("processed_at").isNull())
+    pending = filter_unprocessed(raw)
     loads = [r[0] for r in pending.select("load_id").distinct().collect()]
     if not loads:
         return {"read": 0, "written": 0}
