@@ -119,6 +119,45 @@ def clean_rates(snapshots: DataFrame, run_ts=None) -> DataFrame:
     ).withColumn("processed_at", run_time(run_ts))
 
 
+def merged_history_and_daily(snapshots: DataFrame, run_ts=None) -> DataFrame:
+    """Cleaned rates of history and daily files merged, in one keyed aggregation.
+
+    Equivalent to cleaning the historical and the daily documents separately
+    and merging the daily winners into the historical ones (a matched key
+    takes the daily rate only when both rates are non-NULL and differ, and
+    keeps the historical base and ingestion time; daily-only keys are
+    inserted).  Both winners come out of a single aggregation on
+    (currency, exchange_date), combined map-side, so the snapshots are
+    scanned once and no join is needed.
+    """
+    parsed = normalize_rates(snapshots, keep_file_path=True)
+    is_hist = F.col("file_path").contains(HISTORICAL_MARK)
+    is_daily = F.col("file_path").contains(DAILY_MARK)
+    ts = F.col("ingested_at")
+    order = [ts.isNotNull(), ts, F.col("rate"), F.col("base_currency")]
+    payload = [F.col("base_currency"), F.col("rate"), ts]
+
+    def winner(flag):
+        return F.max(
+            F.when(flag, F.struct(F.struct(*order).alias("o"), F.struct(*payload).alias("p")))
+        )
+
+    agg = parsed.where(is_hist | is_daily).groupBy("currency", "exchange_date").agg(
+        winner(is_hist).alias("h"), winner(is_daily).alias("d")
+    )
+    h, d = F.col("h.p"), F.col("d.p")
+    has_h = F.col("h").isNotNull()
+    changed = has_h & F.col("d").isNotNull() & F.coalesce(h["rate"] != d["rate"], F.lit(False))
+    return agg.select(
+        F.when(has_h, h["base_currency"]).otherwise(d["base_currency"]).alias("base_currency"),
+        "exchange_date",
+        "currency",
+        F.when(changed, d["rate"]).when(has_h, h["rate"]).otherwise(d["rate"]).alias("rate"),
+        F.when(has_h, h["ingested_at"]).otherwise(d["ingested_at"]).alias("ingested_at"),
+        run_time(run_ts).alias("processed_at"),
+    )
+
+
 def daily_rate_changes(rates: DataFrame) -> DataFrame:
     """Change of each currency's rate against its previous observed day.
 

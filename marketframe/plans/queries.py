@@ -26,8 +26,7 @@ from marketframe.operators import (
     rates,
     timeseries,
 )
-from marketframe.operators.merge import merge_changed_only
-from marketframe.schemas import ASSET_COLUMNS, RATE_KEYS
+from marketframe.schemas import ASSET_COLUMNS
 from marketframe.sources.inputs import read_input
 
 
@@ -70,14 +69,11 @@ def silver_rates(spark: SparkSession, folder: str, run_ts=None) -> DataFrame:
     """Cleaned rates: history rebuilt, then daily snapshots merged in.
 
     A matched key takes the daily rate only when it differs from the stored
-    one (then with a new processed_at); the daily rate wins whatever the
-    ingestion times.
+    one; the daily rate wins whatever the ingestion times.  Computed in one
+    pass over the snapshots (see ``rates.merged_history_and_daily``); the
+    stored-table job applies the same rule with ``merge_changed_only``.
     """
-    snaps = _snapshots(spark, folder)
-    target = rates.clean_rates(rates.historical_files(snaps), run_ts)
-    source = rates.clean_rates(rates.daily_files(snaps), run_ts)
-    merged = merge_changed_only(target, source, RATE_KEYS, "rate", ["rate"], run_ts)
-    return merged.drop("action")
+    return rates.merged_history_and_daily(_snapshots(spark, folder), run_ts)
 
 
 def silver_prices(spark: SparkSession, folder: str, run_ts=None) -> DataFrame:

@@ -94,3 +94,19 @@ def test_empty_source_changes_nothing(spark):
     assert sorted((r.currency, r.rate) for r in got.collect() if r.rate is not None) == sorted(
         (c, r) for _, _, c, r, _ in TARGET if r is not None
     )
+
+
+def test_one_pass_merge_equals_clean_then_merge(spark, odd):
+    import os
+
+    from marketframe.operators import rates
+
+    snaps = spark.read.parquet(os.path.join(odd, "rate_snapshots.parquet"))
+    run = dt.datetime(2025, 1, 1)
+    target = rates.clean_rates(rates.historical_files(snaps), run)
+    source = rates.clean_rates(rates.daily_files(snaps), run)
+    two_step = merge_changed_only(target, source, ["currency", "exchange_date"], run_ts=run).drop("action")
+    one_pass = rates.merged_history_and_daily(snaps, run)
+    cols = two_step.columns
+    assert one_pass.select(*cols).exceptAll(two_step).isEmpty()
+    assert two_step.exceptAll(one_pass.select(*cols)).isEmpty()
