@@ -355,3 +355,62 @@ SELECT l.exchange_date, 'USD' AS base_currency, l.currency,
        CASE WHEN l.currency = 'USD' THEN 1.0 ELSE l.rate / r.r END AS rate
 FROM legs l JOIN r USING (exchange_date)
 """
+
+CROSS_RATES_SQL = f"""
+WITH {_LATEST},
+legs AS (
+  SELECT exchange_date, currency, rate FROM latest
+  UNION
+  SELECT DISTINCT exchange_date, base_currency, 1.0 FROM latest
+)
+SELECT f.exchange_date, f.currency AS from_currency, t.currency AS to_currency,
+       CASE WHEN f.rate <> 0 THEN t.rate / f.rate END AS cross_rate
+FROM legs f JOIN legs t ON f.exchange_date = t.exchange_date AND f.currency <> t.currency
+"""
+
+BACKFILL_MISSING_DATES_SQL = f"""
+WITH {_LATEST},
+mark AS (SELECT max(exchange_date) + 1 AS as_of FROM latest),
+win AS (
+  SELECT CAST(unnest(generate_series(as_of - 14, as_of - 1, INTERVAL 1 DAY)) AS DATE) AS request_date
+  FROM mark
+)
+SELECT request_date, strftime(request_date, '%Y-%m-%d') AS request_text
+FROM win WHERE request_date NOT IN (SELECT exchange_date FROM latest)
+"""
+
+PRICE_SOURCE_RECONCILIATION_SQL = f"""
+WITH {_PRICES},
+bars AS (
+  SELECT ticker, market_date, "Close" FROM (
+    SELECT *, CAST("Date" AS DATE) AS market_date,
+           row_number() OVER (PARTITION BY ticker, CAST("Date" AS DATE)
+             ORDER BY ingested_at DESC NULLS LAST, "Close" IS NOT NULL DESC, "Close" DESC,
+                      "Volume" DESC NULLS LAST) AS rn
+    FROM price_bars WHERE ticker IN ('GLD', 'USO', '^STOXX50E', '^TNX')
+  ) WHERE rn = 1
+)
+SELECT coalesce(p.market_date, b.market_date) AS market_date,
+       coalesce(p.asset, b.ticker) AS asset,
+       p.value AS macro_value, b."Close" AS bar_close,
+       CASE WHEN p.value IS NOT NULL AND b."Close" IS NOT NULL AND p.value = b."Close" THEN 'match'
+            WHEN p.value IS NOT NULL AND b."Close" IS NOT NULL THEN 'differs'
+            WHEN p.value IS NOT NULL THEN 'macro_only'
+            WHEN b."Close" IS NOT NULL THEN 'bars_only'
+            ELSE 'both_null' END AS status
+FROM clean_prices p FULL JOIN bars b ON p.market_date = b.market_date AND p.asset = b.ticker
+"""
+
+LANDING_FILE_INVENTORY_SQL = f"""
+SELECT file_path,
+       CASE WHEN contains(file_path, '/forex_historical_data/') THEN 'historical'
+            WHEN contains(file_path, '/forex_daily_data/') THEN 'daily' ELSE 'other' END AS kind,
+       count(*) AS documents,
+       count(DISTINCT (date, base, CAST(results AS VARCHAR), ingested_at)) AS distinct_documents,
+       count(*) FILTER (WHERE d IS NULL) AS bad_dates,
+       min(d) AS first_date, max(d) AS last_date,
+       min(TRY_CAST(ingested_at AS TIMESTAMPTZ)) AS first_ingested_at,
+       max(TRY_CAST(ingested_at AS TIMESTAMPTZ)) AS last_ingested_at
+FROM (SELECT *, {_PARSED_DATE} AS d FROM rate_snapshots)
+GROUP BY file_path
+"""
