@@ -31,6 +31,7 @@ def _touched_months(df: DataFrame, date_col: str) -> list[str]:
 
 
 def _write_rejects(store: TableStore, raw: DataFrame, run_ts: dt.datetime, source: str) -> int:
+    """Store documents without a valid date; returns how many were stored."""
     rej = rates.bad_date_rejects(raw).select(
         F.lit(source).alias("source"),
         "file_path",
@@ -41,8 +42,9 @@ def _write_rejects(store: TableStore, raw: DataFrame, run_ts: dt.datetime, sourc
         "reason",
         F.lit(run_ts).cast("timestamp").alias("rejected_at"),
     )
-    store.append(rej, RATE_REJECTS, new_load_id(run_ts))
-    return store.read(RATE_REJECTS).where(F.col("rejected_at") == F.lit(run_ts)).count()
+    load_id = new_load_id(run_ts)
+    store.append(rej, RATE_REJECTS, load_id)
+    return store.load_rows(RATE_REJECTS, load_id)
 
 
 def rebuild_rates_from_history(store: TableStore, run_ts: dt.datetime) -> dict:
@@ -55,14 +57,14 @@ def rebuild_rates_from_history(store: TableStore, run_ts: dt.datetime) -> dict:
     if raw is None:
         return {"written": 0, "rejected": 0}
     clean = rates.clean_rates(raw, run_ts).select(*SILVER_RATE_COLUMNS)
-    store.overwrite(_with_month(clean, "exchange_date"), RATES, [MONTH])
+    load_id = store.overwrite(_with_month(clean, "exchange_date"), RATES, [MONTH])
     rejected = _write_rejects(store, raw, run_ts, bronze.RATES_HISTORY)
     daily = store.read(bronze.RATES_DAILY)
     if daily is not None:
         store.mark_loads(
             bronze.RATES_DAILY, [r[0] for r in daily.select("load_id").distinct().collect()], None
         )
-    return {"written": store.read(RATES).count(), "rejected": rejected}
+    return {"read": raw.count(), "written": store.load_rows(RATES, load_id), "rejected": rejected}
 
 
 def merge_daily_rates(store: TableStore, run_ts: dt.datetime) -> dict:
@@ -81,7 +83,8 @@ def merge_daily_rates(store: TableStore, run_ts: dt.datetime) -> dict:
     if not loads:
         return {"read": 0, "written": 0, "rejected": 0}
     pending = pending.where(F.col("load_id").isin(loads))
-    source = rates.clean_rates(pending, run_ts).select(*SILVER_RATE_COLUMNS)
+    # Cleaned once and staged: the months, the merge and the counts reuse it.
+    source = store.stage(rates.clean_rates(pending, run_ts).select(*SILVER_RATE_COLUMNS))
     months = _touched_months(source, "exchange_date")
     current = store.read(RATES)
     if current is None:
@@ -94,7 +97,7 @@ def merge_daily_rates(store: TableStore, run_ts: dt.datetime) -> dict:
         store.replace_partitions(staged, RATES, [MONTH])
     rejected = _write_rejects(store, pending, run_ts, bronze.RATES_DAILY)
     store.mark_loads(bronze.RATES_DAILY, loads, run_ts)
-    return {"read": pending.count(), "written": source.count(), "rejected": rejected}
+    return {"read": raw.where(F.col("load_id").isin(loads)).count(), "written": source.count(), "rejected": rejected}
 
 
 def merge_prices(store: TableStore, run_ts: dt.datetime) -> dict:
@@ -111,10 +114,10 @@ def merge_prices(store: TableStore, run_ts: dt.datetime) -> dict:
     if not loads:
         return {"read": 0, "written": 0}
     pending = pending.where(F.col("load_id").isin(loads))
-    source = prices.clean_prices(pending, run_ts).select(*SILVER_PRICE_COLUMNS)
+    source = store.stage(prices.clean_prices(pending, run_ts).select(*SILVER_PRICE_COLUMNS))
     create_or_merge(store, source, PRICES, PRICE_KEYS)
     store.mark_loads(bronze.PRICES, loads, run_ts)
-    return {"read": pending.count(), "written": source.count()}
+    return {"read": raw.where(F.col("load_id").isin(loads)).count(), "written": source.count()}
 
 
 def create_or_merge(store: TableStore, source: DataFrame, name: str, keys: list[str]) -> None:

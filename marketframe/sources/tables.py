@@ -191,6 +191,10 @@ class TableStore:
         if load_id in {lid for lid, _ in self.commits(name)}:
             return load_id
         target = os.path.join(self.location(name), f"load_id={load_id}")
+        if partition_by:
+            # One writer per partition value: a few files per month instead
+            # of one per task and month.
+            df = df.repartition(*partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -210,7 +214,8 @@ class TableStore:
             return
         target = os.path.join(self.location(name), f"load_id={current}")
         (
-            df.write.mode("overwrite")
+            df.repartition(*partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(target)
@@ -227,6 +232,10 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def load_rows(self, name: str, load_id: str) -> int:
+        """Rows of one committed load (answered from Parquet footers)."""
+        return self.read(name).where(F.col("load_id") == F.lit(load_id)).count()
+
     # -- processing state of raw loads --------------------------------------
 
     def _state_path(self, name: str) -> str:
