@@ -11,6 +11,7 @@ from marketframe.functions.dates import month_of
 from marketframe.operators import prices, rates
 from marketframe.operators.columns import filter_unprocessed
 from marketframe.operators.merge import merge_changed_only, merge_replace_all
+from marketframe.operators.upsert import merge_newest
 from marketframe.plans import bronze
 from marketframe.schemas import PRICE_KEYS, RATE_KEYS, SILVER_PRICE_COLUMNS, SILVER_RATE_COLUMNS
 from marketframe.sources.tables import TableStore, new_load_id
@@ -103,8 +104,12 @@ def merge_daily_rates(store: TableStore, run_ts: dt.datetime) -> dict:
 def merge_prices(store: TableStore, run_ts: dt.datetime) -> dict:
     """Reshape pending price downloads, keep the newest delivery, create or merge.
 
-    Matched rows are replaced whole.  The unpartitioned table is rewritten as
-    a new snapshot that becomes current only after it is fully written.
+    A matched row is replaced whole by the incoming row when that row is the
+    newer delivery (later ingested_at; ties: non-NULL, then larger value), so
+    an old download loaded late never overwrites a newer price and the table
+    always equals the newest delivery per key.  The unpartitioned table is
+    rewritten as a new snapshot that becomes current only after it is fully
+    written.
     """
     raw = store.read_raw(bronze.PRICES)
     if raw is None:
@@ -115,7 +120,14 @@ def merge_prices(store: TableStore, run_ts: dt.datetime) -> dict:
         return {"read": 0, "written": 0}
     pending = pending.where(F.col("load_id").isin(loads))
     source = store.stage(prices.clean_prices(pending, run_ts).select(*SILVER_PRICE_COLUMNS))
-    create_or_merge(store, source, PRICES, PRICE_KEYS)
+    current = store.read(PRICES)
+    if current is None:
+        store.overwrite(source, PRICES)
+    else:
+        merged = merge_newest(
+            current.select(*SILVER_PRICE_COLUMNS), source, PRICE_KEYS, ["ingested_at", "value"]
+        )
+        store.overwrite(merged, PRICES)
     store.mark_loads(bronze.PRICES, loads, run_ts)
     return {"read": raw.where(F.col("load_id").isin(loads)).count(), "written": source.count()}
 
