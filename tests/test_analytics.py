@@ -173,3 +173,31 @@ def test_data_quality_report_brute_force(spark, odd):
             assert r.distinct_count == int(pdf[c].dropna().nunique())
             assert r.repeated_rows == rep
     assert got[("rate_snapshots", "results")].distinct_count is None
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.1"])
+def test_rolling_correlation_brute_force(spark, odd, sf01, which):
+    # Only the largest scale has windows in which the carried prices move.
+    g = q.gold(spark, odd if which == "odd" else os.path.join(os.path.dirname(sf01), "sf0.1"))
+    pdf = _pdf(g.select("currency", "exchange_date", "rate", "gld", "uso"))
+    # A handful of currencies keeps the row-by-row recomputation short.
+    pdf = pdf[pdf["currency"].isin(sorted(pdf["currency"].unique())[:6])]
+    got = {
+        (r.currency, r.exchange_date, r.asset): r
+        for r in analytics.rolling_rate_asset_correlation(g).where(F.col("asset").isin("gld", "uso")).collect()
+    }
+    checked = 0
+    for cur, grp in pdf.groupby("currency"):
+        grp = grp.sort_values("exchange_date").reset_index(drop=True)
+        for asset in ("gld", "uso"):
+            for i in range(len(grp)):
+                w = grp.iloc[max(0, i - 59): i + 1][["rate", asset]].dropna()
+                r = got[(cur, grp.exchange_date[i], asset)]
+                assert r.pairs == len(w)
+                if len(w) < 20 or w["rate"].nunique() < 2 or w[asset].nunique() < 2:
+                    assert r.correlation is None
+                else:
+                    want = np.corrcoef(w["rate"], w[asset])[0, 1]
+                    assert math.isclose(r.correlation, want, rel_tol=1e-7, abs_tol=1e-9)
+                    checked += 1
+    assert checked > 0 or which == "odd"
