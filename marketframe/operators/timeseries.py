@@ -147,3 +147,27 @@ def asof_prices(rates: DataFrame, wide: DataFrame, columns: list[str] | None = N
     return rates.select("exchange_date", "currency", "rate").join(
         filled, "exchange_date", "left"
     )
+
+
+def carried_price_age(joined: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Days since each carried price was last seen on the currency's own rows.
+
+    Input: rates with same-day prices (before the fill).  For every column,
+    ``<column>_age_days`` = exchange_date minus the latest date on or before
+    it where that column was present for the currency; NULL before the
+    first one.  Large ages show prices carried across long gaps.
+    """
+    columns = columns or PRICE_COLUMNS
+    w = (
+        Window.partitionBy("currency")
+        .orderBy("exchange_date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    seen = {
+        f"{c}_age_days": F.datediff(
+            "exchange_date",
+            F.last(F.when(F.col(c).isNotNull(), F.col("exchange_date")), ignorenulls=True).over(w),
+        )
+        for c in columns
+    }
+    return joined.select("currency", "exchange_date", *[v.alias(k) for k, v in seen.items()])

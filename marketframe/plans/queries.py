@@ -523,3 +523,22 @@ def next_day_rate_direction_query(spark: SparkSession, folder: str) -> DataFrame
     from marketframe.operators.models import next_day_rate_direction
 
     return next_day_rate_direction(gold(spark, folder))
+
+
+def carried_price_age_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days old each carried price is, per currency and day."""
+    r = silver_rates(spark, folder).drop("processed_at")
+    return timeseries.carried_price_age(timeseries.left_join_on_date(r, wide_prices(spark, folder)))
+
+
+def rate_rejects_by_file_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rate documents per landing file and reason."""
+    return (
+        rates.bad_date_rejects(_snapshots(spark, folder))
+        .groupBy("file_path", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("rejects"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+    )

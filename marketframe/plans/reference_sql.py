@@ -414,3 +414,26 @@ SELECT file_path,
 FROM (SELECT *, {_PARSED_DATE} AS d FROM rate_snapshots)
 GROUP BY file_path
 """
+
+CARRIED_PRICE_AGE_SQL = f"""
+WITH {_SILVER}, {_PRICES},
+j AS (
+  SELECT s.currency, s.exchange_date, w.gld, w.uso, w.stoxx50e, w.us_10y_yield
+  FROM silver s LEFT JOIN wide w ON w.market_date = s.exchange_date
+)
+SELECT currency, exchange_date,
+  CAST(exchange_date - max(CASE WHEN gld IS NOT NULL THEN exchange_date END) OVER w AS INTEGER) AS gld_age_days,
+  CAST(exchange_date - max(CASE WHEN uso IS NOT NULL THEN exchange_date END) OVER w AS INTEGER) AS uso_age_days,
+  CAST(exchange_date - max(CASE WHEN stoxx50e IS NOT NULL THEN exchange_date END) OVER w AS INTEGER) AS stoxx50e_age_days,
+  CAST(exchange_date - max(CASE WHEN us_10y_yield IS NOT NULL THEN exchange_date END) OVER w AS INTEGER) AS us_10y_yield_age_days
+FROM j
+WINDOW w AS (PARTITION BY currency ORDER BY exchange_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RATE_REJECTS_BY_FILE_SQL = f"""
+SELECT file_path, 'bad_date' AS reason, count(*) AS rejects,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM rate_snapshots
+WHERE ({_PARSED_DATE}) IS NULL
+GROUP BY file_path
+"""
