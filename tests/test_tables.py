@@ -83,3 +83,31 @@ def test_column_helpers(spark):
     assert filter_assets(out, ["GLD"]).count() == 1
     stamped = stamp_ingested_at(out, dt.datetime(2024, 1, 1))
     assert all(r.ingested_at == dt.datetime(2024, 1, 1) for r in stamped.collect())
+
+
+def test_daily_load_adds_only_new_files(spark, scratch_dir):
+    import json
+
+    # Made-up daily landing files for the test.
+    def write(name, day, usd):
+        path = os.path.join(scratch_dir, "landing", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        doc = {"date": day, "base": "EUR", "results": {"USD": usd}, "ingested_at": f"{day}T07:00:00Z"}
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump([doc, doc], fh)
+
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    landing = os.path.join(scratch_dir, "landing")
+    write("2024-01-08.json", "2024-01-08", 1.1)
+    write("2024-01-09.json", "2024-01-09", 1.2)
+    first = bronze.load_rates_daily(store, landing)
+    assert first["written"] == 4
+    again = bronze.load_rates_daily(store, landing)
+    assert again["load_id"] is None
+    write("2024-01-10.json", "2024-01-10", 1.3)
+    third = bronze.load_rates_daily(store, landing)
+    assert third["written"] == 2
+    raw = store.read_raw(bronze.RATES_DAILY)
+    assert raw.count() == 6
+    assert raw.where(F.col("processed_at").isNotNull()).count() == 0
+    assert raw.select("file_path").distinct().count() == 3
