@@ -22,11 +22,12 @@ each other: they don't remove each other's bytes.
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,10 @@ GRAM = 18
 REACH = LENGTH - GRAM
 #: Contexts of one gram from which on runs are grouped by hash.
 MANY_CONTEXTS = 5000
-BLOCK_BYTES = 1 << 18
+#: Rows of one gram that a task holds before it goes on in parts.
+HELD_ROWS = 1 << 20
+#: Size of the texts that suffix arrays are built of.
+BLOCK_BYTES = 1 << 14
 KEY_BITS = np.uint64(16)
 
 
@@ -67,91 +71,147 @@ def anchors(data: np.ndarray, sums: RollingHash) -> np.ndarray:
     return np.flatnonzero(reached == grams)
 
 
-def _context(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that runs with the gram at each place can reach."""
-    return np.maximum(places - REACH, 0), np.minimum(places + GRAM + REACH, size)
-
-
 def _anchor_rows(documents: DataFrame) -> DataFrame:
-    """Anchors with hashes of gram and context; runs known to repeat have no context.
+    """Anchors by hashes of gram and context, and runs already known to repeat.
 
-    ``start, stop`` is the reach of an anchor, or the bytes to remove.
+    ``start`` is an anchor's place and ``stop`` 0, or both bound the bytes to
+    remove; those rows have no context.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], [], []]
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 data = np.frombuffer((text or "").encode(), dtype=np.uint8)
                 if len(data) < LENGTH:
                     continue
                 sums = RollingHash(data)
                 places = anchors(data, sums)
-                start, stop = _context(places, len(data))
+                start = np.maximum(places - REACH, 0)
+                stop = np.minimum(places + GRAM + REACH, len(data))
                 gram = sums.between(places, places + GRAM) >> KEY_BITS
                 context = mix(sums.between(start, stop) + (places - start).astype(np.uint64)) >> KEY_BITS
-                for column, values in zip(columns, (gram, context, np.full(len(places), doc_id), start, stop)):
-                    column.append(values)
+                for column, values in zip(columns, (gram, context, np.full(len(places), doc_id), places)):
+                    column.append(values.astype(np.int64))
             if columns[0]:
                 yield _settled_here(*map(np.concatenate, columns))
 
-    schema = "gram long, context long, doc_id long, start int, stop int"
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "gram long, context long, doc_id long, start int, stop int"
+    )
+
 
+def _new(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted keys differs from the row before it."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return new
 
-def _settled_here(
-    gram: np.ndarray, context: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray
-) -> pa.RecordBatch:
+
+def _settled_here(gram: np.ndarray, context: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """Send on only the smallest id of each context; other documents lose these bytes."""
     order = np.lexsort((doc, context, gram))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(gram[order]) != 0) | (np.diff(context[order]) != 0)
-    first = np.empty_like(doc)
-    first[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-    known = doc > first
-    gone = np.flatnonzero(known)
-    # Neighbouring anchors of one document make one run of bytes to remove.
-    gone = gone[np.lexsort((start[gone], doc[gone]))]
-    apart = np.ones(len(gone), dtype=bool)
-    apart[1:] = (np.diff(doc[gone]) != 0) | (start[gone][1:] > stop[gone][:-1])
-    heads = np.flatnonzero(apart)
-    tails = np.append(heads[1:], len(gone))[: len(heads)] - 1
-    keep = np.flatnonzero(~known)
-    joined = lambda values, ends: np.concatenate([values[keep], values[gone[ends]]])
-    none = np.concatenate([np.zeros(len(keep), dtype=bool), np.ones(len(heads), dtype=bool)])
+    gram, context, doc, place = gram[order], context[order], doc[order], place[order]
+    new = _new(gram, context)
+    known = doc > doc[new][np.cumsum(new) - 1]
+    runs = _joined(doc[known], place[known])
+    keep = ~known
+    rows = [
+        (gram[keep], runs[1]),  # the place of a run serves to spread these rows
+        (context[keep], np.zeros(len(runs[0]), dtype=np.int64)),
+        (doc[keep], runs[0]),
+        (place[keep], runs[1]),
+        (np.zeros(int(keep.sum()), dtype=np.int64), runs[2]),
+    ]
+    values = [np.concatenate(pair) for pair in rows]
+    masks = [None, values[4] > 0, None, None, None]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array(joined(gram, heads).astype(np.int64)),
-            pa.array(joined(context, heads).astype(np.int64), mask=none),
-            pa.array(joined(doc, heads)),
-            pa.array(joined(start, heads), pa.int32()),
-            pa.array(joined(stop, tails), pa.int32()),
-        ],
+        [pa.array(v, kind, mask=mask) for v, kind, mask in zip(values, kinds, masks)],
         ["gram", "context", "doc_id", "start", "stop"],
     )
 
 
-def _grouped_contexts(documents: DataFrame) -> DataFrame:
-    """Contexts that repeat or share their gram with others, and runs already settled."""
-    place = F.struct("doc_id", "start", "stop")
+def _joined(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc, start, stop`` of the bytes around anchors; neighbours make one run.
+
+    ``stop`` may lie behind the end of the text.
+    """
+    order = np.lexsort((place, doc))
+    doc, start = doc[order], np.maximum(place[order] - REACH, 0)
+    stop = place[order] + GRAM + REACH
+    apart = np.ones(len(doc), dtype=bool)
+    apart[1:] = (doc[1:] != doc[:-1]) | (start[1:] > stop[:-1])
+    heads = np.flatnonzero(apart)
+    tails = np.append(heads[1:], len(doc))[: len(heads)] - 1
+    return doc[heads], start[heads], stop[tails]
+
+
+def _compare_contexts(rows: DataFrame) -> DataFrame:
+    """Settle equal contexts; return runs to remove and contexts that are still open.
+
+    Rows arrive sorted, so a task holds the contexts of one gram at a time, and
+    of a gram with very many only a part.  Open contexts have ``stop`` 0.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((4, 0), dtype=np.int64)
+        large = None
+        for batch in batches:
+            settled = batch.filter(pc.is_null(batch.column("context")))
+            if settled.num_rows:
+                yield _result([settled.column(k).to_numpy() for k in ("gram", "doc_id", "start", "stop")], False)
+            fresh = batch.filter(pc.is_valid(batch.column("context")))
+            columns = [fresh.column(k).to_numpy().astype(np.int64) for k in ("gram", "context", "doc_id", "start")]
+            held = np.concatenate([held, np.array(columns).reshape(4, -1)], axis=1)
+            if not held.shape[1]:
+                continue
+            cut = int(np.searchsorted(held[0], held[0, -1]))
+            if held.shape[1] - cut > HELD_ROWS:
+                # Too many for one gram: go on from its last context.
+                large = held[0, -1]
+                cut += int(np.searchsorted(held[1, cut:], held[1, -1]))
+            yield from _compared(held[:, :cut], large)
+            held = held[:, cut:]
+        yield from _compared(held, large)
+
     return (
-        _anchor_rows(documents)
-        .repartition("gram")
-        .groupBy("gram", "context")
-        .agg(F.min("doc_id").alias("first"), F.collect_list(place).alias("places"))
-        .withColumn("contexts", F.expr("count(context) over (partition by gram)"))
-        .where("context is null or contexts > 1 or size(places) > 1")
+        rows.repartition("gram")
+        .sortWithinPartitions("gram", "context", "doc_id")
+        .mapInArrow(run, "gram long, doc_id long, start int, stop int, many boolean")
     )
 
 
-def _wanted_contexts(documents: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``gram, doc_id, start, bytes, many`` of contexts whose runs are still open."""
-    wanted = (
-        grouped.where("context is not null and contexts > 1")
-        .select("gram", "first", (F.col("contexts") > MANY_CONTEXTS).alias("many"), F.explode("places").alias("place"))
-        .where("place.doc_id = first")
-        .groupBy(F.col("first").alias("doc_id"))
-        .agg(F.collect_list(F.struct("gram", "many", "place.start", "place.stop")).alias("places"))
+def _compared(rows: np.ndarray, large: int | None) -> Iterator[pa.RecordBatch]:
+    if not rows.shape[1]:
+        return
+    gram, context, doc, place = rows
+    new = _new(gram, context)
+    first = doc[new][np.cumsum(new) - 1]
+    grams = np.cumsum(_new(gram)) - 1
+    contexts = np.bincount(grams, weights=new)[grams]
+    known = doc > first
+    if known.any():
+        runs = _joined(doc[known], place[known])
+        yield _result([runs[1], *runs], False)
+    many = (contexts > MANY_CONTEXTS) | (gram == (-1 if large is None else large))
+    for chosen, flag in ((~known & (contexts > 1) & ~many, False), (~known & many, True)):
+        if chosen.any():
+            yield _result([gram[chosen], doc[chosen], place[chosen], np.zeros(int(chosen.sum()))], flag)
+
+
+def _result(columns: list[np.ndarray], many: bool) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+    arrays = [pa.array(values.astype(np.int64)).cast(kind) for values, kind in zip(columns, kinds)]
+    return pa.RecordBatch.from_arrays(
+        [*arrays, pa.array(np.full(len(columns[0]), many))], ["gram", "doc_id", "start", "stop", "many"]
+    )
+
+
+def _open_contexts(documents: DataFrame, compared: DataFrame) -> DataFrame:
+    """``gram, many, doc_id, start, at, bytes`` of open contexts; ``at`` is the gram's place in them."""
+    wanted = compared.where("stop = 0").groupBy("doc_id").agg(
+        F.collect_list(F.struct("gram", "many", "start")).alias("places")
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,21 +219,30 @@ def _wanted_contexts(documents: DataFrame, grouped: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, places in zip(*(part.column(k).to_pylist() for k in ("doc_id", "text", "places"))):
                 data = (text or "").encode()
-                rows += [
-                    (p["gram"], doc_id, p["start"], data[p["start"] : p["stop"]], p["many"]) for p in places
-                ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(column), kind) for column, kind in zip(zip(*rows), _CONTEXT_TYPES)], _CONTEXT_NAMES
+                for place in places:
+                    start = max(place["start"] - REACH, 0)
+                    content = data[start : place["start"] + GRAM + REACH]
+                    rows.append((place["gram"], place["many"], doc_id, start, place["start"] - start, content))
+            yield pa.RecordBatch.from_pydict(
+                {field.name: pa.array(list(column), field.type) for field, column in zip(_CONTEXT, zip(*rows))}
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.join(wanted, "doc_id").mapInArrow(
-        run, "gram long, doc_id long, start int, bytes binary, many boolean"
+        run, "gram long, many boolean, doc_id long, start int, at int, bytes binary"
     )
 
 
-_CONTEXT_NAMES = ["gram", "doc_id", "start", "bytes", "many"]
-_CONTEXT_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()]
+_CONTEXT = pa.schema(
+    [
+        ("gram", pa.int64()),
+        ("many", pa.bool_()),
+        ("doc_id", pa.int64()),
+        ("start", pa.int32()),
+        ("at", pa.int32()),
+        ("bytes", pa.binary()),
+    ]
+)
 
 
 def repeated_runs(contexts: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
@@ -192,6 +261,8 @@ def repeated_runs(contexts: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
     whole = offsets + LENGTH <= np.repeat(sizes, sizes)
     order = suffix_array(data)
     order = order[whole[order]]
+    if not len(order):
+        return
     runs = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), LENGTH)
     new = np.ones(len(order), dtype=bool)
     for at in range(1, len(order), 1 << 16):
@@ -207,22 +278,46 @@ def repeated_runs(contexts: list[tuple[int, int, bytes]]) -> Iterator[tuple[int,
         yield int(docs[head]), int(place[head]), int(place[tail]) + LENGTH
 
 
+def _alike(group: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, bytes]]:
+    """Contexts of one gram that may share a run with another.
+
+    A run reaches at least half of ``REACH`` beyond the gram on one side, so
+    those bytes must occur in two contexts.
+    """
+    half = REACH // 2
+    sides = [
+        (content[at - half : at] if at >= half else None, content[at + GRAM : at + GRAM + half])
+        for _, _, at, content in group
+    ]
+    left, right = Counter(side[0] for side in sides), Counter(side[1] for side in sides)
+    return [
+        (doc, start, content)
+        for (doc, start, _, content), (before, after) in zip(group, sides)
+        if (before is not None and left[before] > 1) or (len(after) == half and right[after] > 1)
+    ]
+
+
 def _runs_by_suffix_array(contexts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
+        block: list[tuple[int, int, bytes]] = []
+        group: list[tuple[int, int, int, bytes]] = []
         size, last = 0, None
         for batch in batches:
             found: list[tuple[int, int, int]] = []
-            for gram, doc_id, start, content in zip(*(column.to_pylist() for column in batch.columns)):
-                if gram != last and size >= BLOCK_BYTES:
-                    found += repeated_runs(held)
-                    held, size = [], 0
-                held.append((doc_id, start, content))
-                size, last = size + len(content), gram
+            for gram, *context in zip(*(column.to_pylist() for column in batch.columns)):
+                if gram != last:
+                    chosen = _alike(group)
+                    block += chosen
+                    size += sum(len(content) for _, _, content in chosen)
+                    group, last = [], gram
+                    if size >= BLOCK_BYTES:
+                        found += repeated_runs(block)
+                        block, size = [], 0
+                group.append(tuple(context))
             yield _run_batch(found)
-        yield _run_batch(list(repeated_runs(held)))
+        yield _run_batch(list(repeated_runs(block + _alike(group))))
 
-    few = contexts.where("not many").select("gram", "doc_id", "start", "bytes")
+    few = contexts.where("not many").select("gram", "doc_id", "start", "at", "bytes")
     ordered = few.repartition("gram").sortWithinPartitions("gram")
     return ordered.mapInArrow(run, "doc_id long, start int, stop int")
 
@@ -250,14 +345,12 @@ def _runs_by_hash(contexts: DataFrame) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id, spans``: byte ranges to remove, in no order and with overlaps."""
-    grouped = settle(_grouped_contexts(documents))
-    known = grouped.select("context", "first", F.explode("places").alias("place")).where(
-        "context is null or place.doc_id > first"
-    ).select("place.doc_id", "place.start", "place.stop")
-    contexts = settle(_wanted_contexts(documents, grouped))
+    """``doc_id, spans``: byte ranges to remove, with overlaps; the last may pass the text's end."""
+    compared = settle(_compare_contexts(_anchor_rows(documents)))
+    contexts = settle(_open_contexts(documents, compared))
+    known = compared.where("stop > 0").select("doc_id", "start", "stop")
     spans = known.union(_runs_by_suffix_array(contexts)).union(_runs_by_hash(contexts))
-    return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:
@@ -273,7 +366,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
             sizes, removed, kept = [], [], []
             for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data = (text or "").encode()
-                merged = merge_runs((span["start"], span["stop"]) for span in spans or ())
+                merged = merge_runs((span["start"], min(span["stop"], len(data))) for span in spans or ())
                 edges = [0, *(edge for span in merged for edge in span), len(data)]
                 sizes.append(len(data))
                 removed.append([{"start": start, "stop": stop} for start, stop in merged])
