@@ -26,6 +26,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(text: Column | str) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a TIMESTAMP (instant), whatever the session zone."""
     micros = F.unix_micros(_col(ts))
@@ -38,7 +43,7 @@ def read_instant(text: Column | str) -> Column:
     Offsets ``Z``, ``+hh:mm``, ``+hhmm``, ``+hh`` and a `` UTC`` suffix are
     applied.  Unreadable text gives NULL instead of an error.
     """
-    t = F.trim(_col(text))
+    t = stripped(text)
     time_part = F.substring_index(t, "T", -1)
     zoned = F.when(
         t.contains("T") & ~time_part.rlike(_ZONE_SUFFIX), F.concat(t, F.lit("Z"))
@@ -61,7 +66,7 @@ def parse_mixed_date(text: Column | str) -> Column:
       a time, offset or zone name after it is ignored.
     * Impossible dates, time-only text and junk give NULL.
     """
-    t = F.trim(_col(text))
+    t = stripped(text)
     leading = F.substring(t, 1, 10)
     as_date = F.when(t.rlike(_LEADING_DATE), F.try_to_date(leading, "yyyy-MM-dd"))
     instant = read_instant(t)

@@ -49,6 +49,10 @@ class PayloadColumns:
     """``results`` as map<string,double>, numeric strings converted."""
 
 
+#: A decimal number; casts alone would also take suffixes such as "1.5d".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
@@ -64,13 +68,13 @@ def payload_columns(body: Column | str) -> PayloadColumns:
     b = F.col(body) if isinstance(body, str) else body
     v = F.try_parse_json(b)
     kind = F.schema_of_variant(v)
-    tail = F.substring(F.rtrim(b), -1, 1)
-    # The parser stops after the first complete value; trailing text after an
-    # object or array means the body is not one complete value.
-    trailing = (kind.startswith("OBJECT<") & (tail != F.lit("}"))) | (
-        kind.startswith("ARRAY<") & (tail != F.lit("]"))
+    # The parser stops after the first complete value.  Text after it breaks
+    # one of two frames around the body: a list, or the value of a field.
+    whole = (
+        F.try_parse_json(F.concat(F.lit("["), b, F.lit("\n]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("\n}"))).isNotNull()
     )
-    malformed = b.isNull() | (F.trim(b) == F.lit("")) | v.isNull() | trailing
+    malformed = b.isNull() | v.isNull() | ~whole
 
     is_object = kind.startswith("OBJECT<")
     has_date = _has_key(v, "date")
@@ -88,7 +92,7 @@ def payload_columns(body: Column | str) -> PayloadColumns:
     )
     base_ok = _type_of(v, "$.base") == F.lit("STRING")
     raw_results = F.try_variant_get(v, "$.results", "map<string,string>")
-    numbers = F.transform_values(raw_results, lambda k, x: x.try_cast("double"))
+    numbers = F.transform_values(raw_results, lambda k, x: F.when(x.rlike(_NUMBER), x.try_cast("double")))
     results_ok = (
         _type_of(v, "$.results").startswith("OBJECT<")
         & raw_results.isNotNull()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import month_of
 from marketframe.operators import prices as price_ops
 from marketframe.operators import timeseries
-from marketframe.operators.incremental import filter_after_watermark
 from marketframe.plans import silver
 from marketframe.schemas import GOLD_COLUMNS, PRICE_COLUMNS, RATE_KEYS
 from marketframe.sources.tables import TableStore
 
 GOLD = "gold.fx_macro_daily"
 MONTH = "month"
+_NO_PRICES = "market_date date, asset string, value double, ingested_at timestamp, processed_at timestamp"
 _VALUE_COLUMNS = ["base_currency", "rate", "ingested_at", *PRICE_COLUMNS]
 
 
@@ -42,79 +42,47 @@ def build_full(store: TableStore, run_ts: dt.datetime) -> dict:
     if rates is None or rates.isEmpty():
         return {"written": 0, "status": "no new rows"}
     if px is None:
-        px = store.spark.createDataFrame([], "market_date date, asset string, value double, ingested_at timestamp, processed_at timestamp")
+        px = store.spark.createDataFrame([], _NO_PRICES)
     out = build_gold(rates.select(*silver.SILVER_RATE_COLUMNS), px, run_ts)
     store.overwrite(out.withColumn(MONTH, month_of("exchange_date")), GOLD, [MONTH])
-    return {"written": store.read(GOLD).count(), "status": "built"}
-
-
-def _changed_since(df: DataFrame, date_col: str, since) -> DataFrame:
-    return df.where(F.col("processed_at") > F.lit(since)) if since is not None else df
+    rows = store.read(GOLD).count()
+    return {"read": rows, "written": rows, "status": "built"}
 
 
 def refresh_incremental(store: TableStore, run_ts: dt.datetime) -> dict:
     """Bring gold up to date so that it equals a full rebuild.
 
-    ``start`` is the earliest date touched by silver rows processed after the
-    last gold run (late and corrected rows included, whatever their date).
-    Each currency's last gold row before ``start`` seeds the fill, so carried
-    prices continue instead of restarting empty.  Only months from ``start``
-    on are rewritten, and processed_at changes only on rows whose values
-    changed.
+    Rates and prices in the cleaned tables are compared with what is stored,
+    value by value, so late, corrected and withdrawn rows count whatever their
+    dates and whenever their runs were stamped.  If anything differs, gold is
+    written as one new snapshot; rows with equal values keep their
+    processed_at.  Gold holds one row per currency and day, so a snapshot
+    stays small next to the raw tables.
     """
     current = store.read(GOLD)
     if current is None:
         return build_full(store, run_ts)
     rates = store.read(silver.RATES).select(*silver.SILVER_RATE_COLUMNS)
     px = store.read(silver.PRICES)
-    since = current.agg(F.max("processed_at")).first()[0]
-    changed_dates = _changed_since(rates, "exchange_date", since).select(
-        F.col("exchange_date").alias("d")
-    )
-    if px is not None:
-        changed_dates = changed_dates.unionByName(
-            _changed_since(px, "market_date", since).select(F.col("market_date").alias("d"))
-        )
-    start = changed_dates.agg(F.min("d")).first()[0]
-    if start is None:
-        return {"written": 0, "status": "no new rows"}
-    gold_rows = current.select(*GOLD_COLUMNS)
-    # Seeds: last stored row per currency before start, already filled.
-    seeds = (
-        gold_rows.where(F.col("exchange_date") < F.lit(start))
-        .groupBy("currency")
-        .agg(F.max_by(F.struct(*GOLD_COLUMNS), "exchange_date").alias("s"))
-        .select("s.*")
-        .withColumn("_seed", F.lit(True))
-    )
-    fresh_rates = filter_after_watermark(rates, "exchange_date", start - dt.timedelta(days=1))
     if px is None:
-        px = store.spark.createDataFrame([], "market_date date, asset string, value double, ingested_at timestamp, processed_at timestamp")
-    fresh_px = px.where(F.col("market_date") >= F.lit(start))
-    restated = build_gold(fresh_rates, fresh_px, run_ts).withColumn("_seed", F.lit(False))
-    filled = timeseries.forward_fill(seeds.unionByName(restated))
-    new_rows = filled.where(~F.col("_seed")).drop("_seed")
-    # Keep processed_at of rows whose values did not change.
-    old = gold_rows.where(F.col("exchange_date") >= F.lit(start)).select(
+        px = store.spark.createDataFrame([], _NO_PRICES)
+    old = current.select(
         *RATE_KEYS, *[F.col(c).alias(f"o_{c}") for c in [*_VALUE_COLUMNS, "processed_at"]]
     )
-    j = new_rows.join(old, RATE_KEYS, "left")
-    same = F.lit(True)
+    same = F.col("o_processed_at").isNotNull()
     for c in _VALUE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
-    stamped = j.withColumn(
-        "processed_at", F.when(same, F.col("o_processed_at")).otherwise(F.col("processed_at"))
-    ).select(*GOLD_COLUMNS)
-    # Rows of the rewritten months dated before start stay as stored.
-    start_month = start.strftime("%Y-%m")
-    keep = current.where(
-        (F.col(MONTH) >= F.lit(start_month)) & (F.col("exchange_date") < F.lit(start))
-    ).select(*GOLD_COLUMNS)
+    compared = build_gold(rates, px, run_ts).join(old, RATE_KEYS, "left").withColumn("_same", same)
     result = store.stage(
-        keep.unionByName(stamped).withColumn(MONTH, month_of("exchange_date"))
+        compared.withColumn(
+            "processed_at", F.when(F.col("_same"), F.col("o_processed_at")).otherwise(F.col("processed_at"))
+        ).select(*GOLD_COLUMNS, "_same")
     )
-    store.replace_partitions(result, GOLD, [MONTH])
-    return {"written": result.count(), "status": f"restated from {start}"}
+    rows, changed = result.agg(F.count("*"), F.count_if(~F.col("_same"))).first()
+    if not changed and rows == current.count():
+        return {"read": rows, "written": 0, "status": "no new rows"}
+    store.overwrite(result.drop("_same").withColumn(MONTH, month_of("exchange_date")), GOLD, [MONTH])
+    return {"read": rows, "written": rows, "status": f"{changed} rows new or changed"}
 
 
 def refresh(store: TableStore, run_ts: dt.datetime) -> dict:

@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _require(spark: SparkSession, path: str) -> None:
+    """A missing folder is a wrong path or a failed mount, never an empty delivery."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no landing folder at {path}")
+
+
 def scan_json(
     spark: SparkSession,
     path: str,
@@ -33,13 +39,7 @@ def scan_json(
     be parsed.  A broken file never fails the read.
     """
     full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    if not path_exists(spark, path):
-        empty = spark.createDataFrame([], full).select(
-            "*",
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("timestamp").alias("file_modification_time"),
-        )
-        return empty.drop(CORRUPT), empty.select("source_file")
+    _require(spark, path)
     raw = (
         spark.read.schema(full)
         .option("recursiveFileLookup", "true")
@@ -70,15 +70,11 @@ def scan_parquet(
 ) -> DataFrame:
     """Read Parquet landing files with their source file and modification time.
 
-    A missing folder gives no rows (with ``schema`` when given).
+    ``schema``, when given, declares the columns; a missing folder is an error.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema or T.StructType()).select(
-            "*",
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("timestamp").alias("file_modification_time"),
-        )
-    return spark.read.option("recursiveFileLookup", "true").parquet(path).select(
+    _require(spark, path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.option("recursiveFileLookup", "true").parquet(path).select(
         "*",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modification_time"),

@@ -270,7 +270,7 @@ class TableStore:
         if df is None:
             return None
         state = self.load_state(name).withColumnRenamed("processed_at", "_state_processed_at")
-        out = df.join(F.broadcast(state), "load_id", "left")
+        out = df.join(state, "load_id", "left")
         return out.withColumn(
             "processed_at", F.col("_state_processed_at").cast("timestamp")
         ).drop("_state_processed_at")

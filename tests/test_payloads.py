@@ -23,6 +23,11 @@ RESPONSES = [
     (200, "", "malformed_json"),
     (200, None, "malformed_json"),
     (200, '{"date":"2024-01-05","base":"EUR","results":{}} trailing', "malformed_json"),
+    (200, '\n{"date":"2024-01-05","base":"EUR","results":{"USD":1.1}}\n', "ok"),
+    (200, '{"date":"2024-01-05","base":"EUR","results":{}}}', "malformed_json"),
+    (200, '{"date":"2024-01-05","base":"EUR","results":{}} {}', "malformed_json"),
+    (200, "12 34", "malformed_json"),
+    (200, '{"date":"2024-01-05","base":"EUR","results":{"USD":"1.5d"}}', "invalid_schema"),
     (200, "<html><body>Bad gateway</body></html>", "malformed_json"),
     (404, '{"date":"2024-01-05","base":"EUR","results":{"USD":1.1}}', "permanent_error"),
     (503, "anything", "temporary_error"),
