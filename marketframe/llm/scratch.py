@@ -36,3 +36,13 @@ def settle(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def settle_compressed(frame: DataFrame) -> DataFrame:
+    """Like :func:`settle`, as a compressed table: for results with very many rows.
+
+    The table stays in the shared folder until that is cleaned up.
+    """
+    place = new_folder(frame.sparkSession, "settled")
+    frame.write.parquet(place)
+    return frame.sparkSession.read.parquet(place)

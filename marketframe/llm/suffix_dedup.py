@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import text_slices
 from marketframe.llm.decontamination import merge_runs
-from marketframe.llm.scratch import settle
+from marketframe.llm.scratch import settle_compressed
 from marketframe.llm.shingles import RollingHash, mix
 from marketframe.llm.suffix_array import suffix_array
 
@@ -346,8 +346,8 @@ def _runs_by_hash(contexts: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id, spans``: byte ranges to remove, with overlaps; the last may pass the text's end."""
-    compared = settle(_compare_contexts(_anchor_rows(documents)))
-    contexts = settle(_open_contexts(documents, compared))
+    compared = settle_compressed(_compare_contexts(_anchor_rows(documents)))
+    contexts = settle_compressed(_open_contexts(documents, compared))
     known = compared.where("stop > 0").select("doc_id", "start", "stop")
     spans = known.union(_runs_by_suffix_array(contexts)).union(_runs_by_hash(contexts))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
