@@ -93,18 +93,29 @@ class LanguageModel:
         return names, np.where(size > 0, score, 0.0).astype(float)
 
 
-def fit_kernel_ridge(bits: np.ndarray, labels: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nyström landmarks (the first rows)."""
+def _normalised(packed: np.ndarray) -> np.ndarray:
+    """Presence bits as numbers, each row divided by the root of its count."""
+    bits = np.unpackbits(packed, axis=1).astype(np.float32)
+    bits /= np.sqrt(np.maximum(bits.sum(axis=1), 1))[:, None]
+    return bits
+
+
+def fit_kernel_ridge(packed: np.ndarray, labels: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on Nyström landmarks (the first rows).
+
+    Rows are packed presence bits; only the landmarks and a few rows at a time
+    are unpacked.
+    """
     languages = tuple(sorted(set(labels)))
-    rows = bits / np.sqrt(np.maximum(bits.sum(axis=1), 1))[:, None]
-    landmarks = rows[:LANDMARKS]
+    landmarks = _normalised(packed[:LANDMARKS])
     # The constant 1 in the kernel gives each language its own base value.
-    across = rows @ landmarks.T + 1
-    among = landmarks @ landmarks.T + 1
+    parts = range(0, len(packed), SCORED_TOGETHER)
+    across = np.concatenate([_normalised(packed[k : k + SCORED_TOGETHER]) @ landmarks.T for k in parts]) + 1
+    among = across[: len(landmarks)]
     wanted = np.array([[1.0 if label == name else -1.0 for name in languages] for label in labels])
     system = across.T @ across + RIDGE * among + 1e-6 * np.eye(len(among))
     shares = np.linalg.solve(system.astype(float), across.T.astype(float) @ wanted)
-    weights = (landmarks.T @ shares).astype(np.float32)
+    weights = landmarks.T @ shares.astype(np.float32)
     return LanguageModel(languages, weights, shares.sum(axis=0).astype(np.float32))
 
 
@@ -147,8 +158,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
         keyed.append((turns[row["lang"]], row["lang"], bytes(row["bits"])))
     keyed.sort()
     packed = np.frombuffer(b"".join(bits for _, _, bits in keyed), dtype=np.uint8)
-    bits = np.unpackbits(packed.reshape(len(keyed), -1), axis=1).astype(np.float32)
-    return fit_kernel_ridge(bits, [lang for _, lang, _ in keyed])
+    return fit_kernel_ridge(packed.reshape(len(keyed), -1), [lang for _, lang, _ in keyed])
 
 
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
