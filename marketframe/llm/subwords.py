@@ -68,6 +68,7 @@ class ByteLevelEncoder:
         self._model = models.BPE(vocabulary, merges, ignore_merges=True, cache_capacity=0)
         self._pieces = regex.compile(pattern).findall
         self._memo: dict[str, list[int]] = {}
+        self._piece_memo: dict[str, list[int]] = {}
         self.token_bytes = {rank: token for token, rank in ranks.items()}
 
     def tokens(self, text: str) -> list[tuple[int, int, int]]:
@@ -92,13 +93,21 @@ class ByteLevelEncoder:
                 if len(memo) >= MEMO_WORDS:
                     memo.clear()
                 known = memo[word] = [
-                    token.id
-                    for piece in self._pieces(word)
-                    for token in self._model.tokenize(as_byte_characters(piece.encode()))
+                    number for piece in self._pieces(word) for number in self._piece_ids(piece)
                 ]
             ids += known
         return ids
 
+    def _piece_ids(self, piece: str) -> list[int]:
+        """Words with and without punctuation share their pieces."""
+        known = self._piece_memo.get(piece)
+        if known is None:
+            if len(self._piece_memo) >= MEMO_WORDS:
+                self._piece_memo.clear()
+            tokens = self._model.tokenize(as_byte_characters(piece.encode()))
+            known = self._piece_memo[piece] = [token.id for token in tokens]
+        return known
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of the tokens; characters split over tokens come out whole."""
         return b"".join(map(self.token_bytes.__getitem__, ids))
