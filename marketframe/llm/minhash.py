@@ -11,7 +11,8 @@
 A band shared by many documents is not compared all with all at first: each is
 compared with a few leaders there.  Those already in one component need no
 further link.  Only documents of different components in one band are then
-compared with each other, so no link between components is missed.
+compared with each other, so no link between components is missed.  Parity bits
+of the full sets rule out most of these pairs for certain.
 
 The bands are chosen so that a pair just at the threshold shares none in one of
 100,000 cases.  Documents without words (null, empty, white space) are linked
@@ -40,6 +41,8 @@ BITS = 2
 DEVIATIONS = 5
 #: Documents of a band that all others there are compared with first.
 LEADERS = 3
+#: Length of the bit string that bounds from below how much two sets differ.
+PARITY_BITS = 1024
 
 
 def bands_for(percent: int) -> tuple[int, int]:
@@ -122,17 +125,23 @@ def lowest_estimate(percent: int, minima: int) -> float:
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc_id, shingles`` of the wanted documents."""
+    """``doc_id, shingles, parity`` of the wanted documents."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = list(shingle_sets(part.column("text").to_pylist(), words))
             values = np.concatenate(found).view(np.int64)
             lists = id_lists(values, [len(row) for row in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
+            odd = [np.bincount((row % PARITY_BITS).astype(np.int64), minlength=PARITY_BITS) & 1 for row in found]
+            parity = np.packbits(np.concatenate(odd).astype(bool)).view(np.int64)
+            parities = id_lists(parity, [PARITY_BITS // 64] * len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), lists, parities], ["doc_id", "shingles", "parity"]
+            )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles array<long>")
+    schema = "doc_id long, shingles array<long>, parity array<long>"
+    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(run, schema)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,6 +153,15 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def differing_at_least(left: Column, right: Column) -> Column:
+    """A number of shingles that surely are in one of two sets only.
+
+    Every shingle flips one of its set's parity bits, so sets that differ in k
+    shingles differ in at most k bits.
+    """
+    return sum((F.bit_count(left[k].bitwiseXOR(right[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per document of ``doc_id, text``.
 
@@ -198,15 +216,24 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    members = settle(placed.join(mixed, "band").join(bits, "id").select("band", "largest", "component", "id", "bits"))
+    members = settle(
+        placed.join(mixed, "band")
+        .join(classes.select("id", "bits", "bands"), "id")
+        .join(sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size"), "parity"), "id")
+        .select("band", "largest", "component", "id", "bits", "bands", "size", "parity")
+    )
     outside = members.where("component <> largest").select(
-        "band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a")
+        "band", *[F.col(name).alias(f"{name}_a") for name in members.columns if name not in ("band", "largest")]
     )
-    across = (F.col("component") != F.col("of_a")) & (
-        (F.col("component") == F.col("largest")) | (F.col("id") > F.col("a"))
+    across = (F.col("component") != F.col("component_a")) & (
+        (F.col("component") == F.col("largest")) | (F.col("id") > F.col("id_a"))
     )
-    rest = members.join(outside, "band").where(across & alike("bits", "bits_a"))
-    more = settle(_links(rest.select("a", F.col("id").alias("b")).distinct(), sets, percent))
+    both, differ = F.col("size") + F.col("size_a"), differing_at_least(F.col("parity"), F.col("parity_a"))
+    possible = 100 * (both - differ) >= percent * (both + differ)
+    # Two documents usually share several bands; the first of them makes the pair.
+    first_shared = F.array_intersect("bands", "bands_a")[0] == F.col("band")
+    rest = members.join(outside, "band").where(across & alike("bits", "bits_a") & possible & first_shared)
+    more = settle(_links(rest.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

@@ -127,6 +127,22 @@ def test_near_duplicates_match_all_pairs(documents, words, percent):
     assert {key: row["n_shingles"] for key, row in found.items()} == {key: len(s) for key, s in sets.items()}
 
 
+def test_parity_bits_never_overstate_a_difference(spark):
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words[:400]), " ".join(words[20:400]), " ".join(words), "w1 w2 w3", "w1 w2 w3"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = minhash._full_sets(frame, frame.select("doc_id"), 3)
+    both = sets.alias("l").crossJoin(sets.alias("r")).select(
+        F.col("l.shingles").alias("left"),
+        F.col("r.shingles").alias("right"),
+        minhash.differing_at_least(F.col("l.parity"), F.col("r.parity")).alias("bound"),
+    )
+    rows = both.collect()
+    assert len(rows) == 25
+    assert all(row["bound"] <= len(set(row["left"]) ^ set(row["right"])) for row in rows)
+    assert max(row["bound"] for row in rows) > 300
+
+
 def test_chains_of_near_duplicates_are_one_group(spark):
     # Each text drops some words of the one before, so only neighbours are alike.
     words = [f"w{k}" for k in range(400)]
