@@ -68,7 +68,6 @@ class ByteLevelEncoder:
         self._model = models.BPE(vocabulary, merges, ignore_merges=True, cache_capacity=0)
         self._pieces = regex.compile(pattern).findall
         self._memo: dict[str, list[int]] = {}
-        self._piece_memo: dict[str, list[int]] = {}
         self.token_bytes = {rank: token for token, rank in ranks.items()}
 
     def tokens(self, text: str) -> list[tuple[int, int, int]]:
@@ -85,52 +84,23 @@ class ByteLevelEncoder:
         return found
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; equal to encoding each match of the pattern."""
+        """Ids of a whole text, each match of the pattern encoded separately."""
         memo, ids = self._memo, []
-        for word in _words_with_space(text):
-            known = memo.get(word)
+        for piece in self._pieces(text):
+            known = memo.get(piece)
             if known is None:
                 if len(memo) >= MEMO_WORDS:
                     memo.clear()
-                known = memo[word] = [
-                    number for piece in self._pieces(word) for number in self._piece_ids(piece)
-                ]
+                tokens = self._model.tokenize(as_byte_characters(piece.encode()))
+                known = memo[piece] = [token.id for token in tokens]
             ids += known
         return ids
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        """Words with and without punctuation share their pieces."""
-        known = self._piece_memo.get(piece)
-        if known is None:
-            if len(self._piece_memo) >= MEMO_WORDS:
-                self._piece_memo.clear()
-            tokens = self._model.tokenize(as_byte_characters(piece.encode()))
-            known = self._piece_memo[piece] = [token.id for token in tokens]
-        return known
-
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of the tokens; characters split over tokens come out whole."""
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-_UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s$")
-_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-
-
-def _words_with_space(text: str) -> list[str]:
-    """Cut a text before each single space between two non-space characters.
-
-    No match of the byte-level pattern crosses such a place, so the pieces can
-    be encoded apart.
-    """
-    if not text:
-        return []
-    if _UNEVEN_SPACE.search(text):
-        return _SINGLE_SPACE.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[f" {word}" for word in rest]]
-
-
 # Words of ASCII characters but the apostrophe, and of letters up to U+00FF.
 _PLAIN_WORD = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]*")
 _PLAIN_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
