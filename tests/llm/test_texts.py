@@ -291,6 +291,19 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert found[1]["lang_pred"] == "en"
 
 
+def test_texts_in_languages_never_learned_are_dropped(spark):
+    folder = os.environ["TEST_DATA_DIR"]
+    rows = spark.read.parquet(f"{folder}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: Russian, letter noise, and an English text without a label.
+    noise = " ".join(hashlib.md5(bytes([k])).hexdigest().translate(str.maketrans("0123456789", "qxzjkvwypg")) for k in range(40))
+    english = rows.where("lang = 'en' and length(text) > 500").orderBy("doc_id").first()["text"]
+    odd = [(-1, "Съешь ещё этих мягких французских булок, да выпей чаю. " * 3, None), (-2, noise, None), (-3, english, None)]
+    kept = by_id(language_id.drop_unknown_languages(rows.union(spark.createDataFrame(odd, rows.schema))))
+    assert not kept.keys() & {-1, -2}
+    assert kept[-3]["lang"] == "en"
+    assert len(kept) - 1 >= 0.99 * rows.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_empty_tables_give_empty_results(spark, none):
     items = spark.createDataFrame([("a", "b c")], "item_id string, text string")
     for result in (
