@@ -220,8 +220,13 @@ def lowest_known_score(documents: DataFrame, model: LanguageModel) -> float:
 
 
 def drop_unknown_languages(documents: DataFrame) -> DataFrame:
-    """Documents in a learned language, columns as they came; a null ``lang`` is filled."""
+    """Documents in a learned language, columns as they came; a null ``lang`` is filled.
+
+    Without any label to learn from, every text that has a letter stays.
+    """
     model = fit(documents.where(~held_out()))
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     known = predict(documents, model).where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= lowest_known_score(documents, model))
     )

@@ -304,6 +304,11 @@ def test_texts_in_languages_never_learned_are_dropped(spark):
     assert len(kept) - 1 >= 0.99 * rows.where(F.col("text").rlike(r"\p{L}")).count()
 
 
+def test_texts_stay_where_no_language_is_labelled(documents):
+    kept = by_id(language_id.drop_unknown_languages(documents.withColumn("lang", F.lit(None).cast("string"))))
+    assert set(kept) == {doc_id for doc_id, text in TEXTS if any(map(str.isalpha, text or ""))}
+
+
 def test_empty_tables_give_empty_results(spark, none):
     items = spark.createDataFrame([("a", "b c")], "item_id string, text string")
     for result in (
