@@ -10,8 +10,7 @@ Plain rules on repetition within a document come first.  All of it runs on
 Spark's built-in functions.
 
 A null text has no words and no lines and fails the plain rules.  A null source
-is a host of its own.  Rows that share an id are judged row by row on the plain
-rules; their removed lines are added up.
+is a host of its own.  Rows that share an id are judged row by row.
 """
 
 from __future__ import annotations
@@ -97,46 +96,85 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def normalised_lines(text: Column) -> Column:
-    """``hash, words`` of each line with a word: lower case, digits and spacing levelled."""
+    """``hash, words, place`` of each line with a word: lower case, digits and spacing levelled."""
     level = lambda line: F.regexp_replace(
         F.regexp_replace(F.lower(F.trim(line, F.lit(SPACES))), r"[0-9]+", "0"), r"[ \t\x0B\f\r]+", " "
     )
-    lines = F.filter(F.transform(F.split(text, "\n"), level), lambda line: line != "")
+    lines = F.transform(
+        F.split(text, "\n"), lambda line, place: F.struct(level(line).alias("line"), place.alias("place"))
+    )
     return F.transform(
-        lines,
-        lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
-            (F.length(line) - F.length(F.translate(line, " ", "")) + 1).cast("long").alias("words"),
+        F.filter(lines, lambda row: row["line"] != ""),
+        lambda row: F.struct(
+            F.xxhash64(row["line"]).alias("hash"),
+            (F.length(row["line"]) - F.length(F.translate(row["line"], " ", "")) + 1).cast("long").alias("words"),
+            row["place"].alias("place"),
+        ),
+    )
+
+
+def _without_places(text: Column, places: Column) -> Column:
+    """The text without the lines at these places."""
+    return let(
+        F.split(text, "\n"),
+        lambda lines: F.array_join(
+            F.transform(
+                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda place: F.get(lines, place)
+            ),
+            "\n",
         ),
     )
 
 
-def boilerplate_words(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """``doc_id, removed_words``: words in lines that a host's documents share."""
-    host = F.coalesce("source", F.lit("")).alias("host")
-    lines = documents.select(
-        "doc_id", host, F.xxhash64("text").alias("copy"), F.explode(normalised_lines(F.col("text"))).alias("line")
-    ).select("doc_id", "host", "copy", "line.hash", "line.words")
-    sizes = documents.groupBy(host).agg(F.count("text").alias("documents"))
+def without_shared_lines(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The documents without the lines that many of their host share.
+
+    Columns stay as they came, but for ``text``; ``removed_words`` counts the
+    words of the removed lines.
+    """
+    # These name a row's text in its host; equal rows lose the same lines.
+    keys = ["_row", "_host", "_copy"]
+    keyed = documents.select(
+        "*",
+        F.xxhash64("doc_id").alias("_row"),
+        F.coalesce("source", F.lit("")).alias("_host"),
+        F.xxhash64("text").alias("_copy"),
+    )
+    lines = keyed.select(*keys, F.explode(normalised_lines(F.col("text"))).alias("line")).select(*keys, "line.*")
+    sizes = documents.groupBy(F.coalesce("source", F.lit("")).alias("_host")).agg(F.count("text").alias("documents"))
     shared = (
-        lines.select("host", "hash", "copy")
+        lines.select("_host", "hash", "_copy")
         .distinct()
-        .groupBy("host", "hash")
+        .groupBy("_host", "hash")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= limits.line_documents)
-        .join(sizes, "host")
+        .join(sizes, "_host")
         .where(F.col("n") >= limits.line_share * F.col("documents"))
-        .select("host", "hash")
+        .select("_host", "hash")
+    )
+    # A set, because a row that was delivered twice has each line twice here.
+    removed = (
+        lines.join(shared, ["_host", "hash"])
+        .groupBy(*keys)
+        .agg(F.collect_set(F.struct("place", "words")).alias("_removed"))
+        .select(
+            *keys,
+            F.col("_removed.place").alias("_places"),
+            F.aggregate("_removed", F.lit(0).cast("long"), lambda total, row: total + row["words"]).alias("_words"),
+        )
+    )
+    left = F.when(F.col("_places").isNull(), F.col("text")).otherwise(_without_places(F.col("text"), F.col("_places")))
+    return keyed.join(removed, keys, "left").select(
+        *[left.alias(name) if name == "text" else F.col(name) for name in documents.columns],
+        F.coalesce("_words", F.lit(0).cast("long")).alias("removed_words"),
     )
-    return lines.join(shared, ["host", "hash"]).groupBy("doc_id").agg(F.sum("words").alias("removed_words"))
 
 
 def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Measures, words in removed lines, and whether each document is kept."""
     source = documents.select("doc_id", F.col("text").cast("string"), F.col("source").cast("string"))
-    measured = source.select(
-        "doc_id", *[value.alias(name) for name, value in text_measures(F.col("text")).items()]
-    )
+    measures = text_measures(F.col("text"))
+    measured = source.select("*", *[value.alias(name) for name, value in measures.items()])
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words")
     )
@@ -145,8 +183,8 @@ def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
         F.col("removed_words") > limits.removed_share * F.col("n_words")
     )
     return (
-        measured.join(boilerplate_words(source, limits), "doc_id", "left")
-        .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
+        without_shared_lines(measured, limits)
+        .select("doc_id", *measures, "removed_words")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
     )

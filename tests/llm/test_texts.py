@@ -85,6 +85,10 @@ def test_lines_shared_by_a_host_are_removed(spark):
     assert not found[3]["kept"] and found[3]["removed_words"] == 30
     assert found[100]["kept"] and found[101]["kept"]
     assert found[200]["kept"] and found[200]["removed_words"] == 0  # copies are one document
+    again = frame.union(frame.where("doc_id = 100"))  # delivered twice
+    texts = {(row["doc_id"], row["text"], row["removed_words"]) for row in line_frequency.without_shared_lines(again, limits).collect()}
+    assert {(3, "ownxxx", 30), (100, STORY, 30), (101, f"{menu}\nown text", 0), (200, STORY, 0)} <= texts
+    assert len(texts) == len(rows)
 
 
 def test_control_strings_cannot_close_a_turn(spark):
