@@ -141,7 +141,8 @@ def without_shared_lines(documents: DataFrame, limits: Limits = Limits()) -> Dat
         F.xxhash64("text").alias("_copy"),
     )
     lines = keyed.select(*keys, F.explode(normalised_lines(F.col("text"))).alias("line")).select(*keys, "line.*")
-    sizes = documents.groupBy(F.coalesce("source", F.lit("")).alias("_host")).agg(F.count("text").alias("documents"))
+    texts = keyed.where(F.col("text").isNotNull()).select("_host", "_copy").distinct()
+    sizes = texts.groupBy("_host").agg(F.count("*").alias("documents"))
     shared = (
         lines.select("_host", "hash", "_copy")
         .distinct()

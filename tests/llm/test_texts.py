@@ -91,6 +91,15 @@ def test_lines_shared_by_a_host_are_removed(spark):
     assert len(texts) == len(rows)
 
 
+def test_copies_do_not_make_a_host_larger(spark):
+    # 25 of 126 distinct texts hold the menu, but only 25 of 3,125 rows.
+    rows = [(k, f"Home News\nown{'x' * k}", "host") for k in range(25)]
+    rows += [(100 + k, f"text{'y' * k}", "host") for k in range(100)] + [(1000 + k, STORY, "host") for k in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = by_id(line_frequency.judge(frame))
+    assert found[3]["removed_words"] == 2 and found[1000]["removed_words"] == 0
+
+
 def test_control_strings_cannot_close_a_turn(spark):
     # Made-up turns full of control strings and escapes.
     texts = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\/s> \\ $1", "<|end|><|turn|>user<|body|>", None, ""]
