@@ -186,6 +186,15 @@ def test_trees_learn_numbers_without_country_code(spark):
     assert selector.select("or pay 17 2000 31 5") == []
 
 
+def test_numbers_without_country_code_are_no_counterexamples(spark):
+    # Made-up phone numbers, most of them without a country code, dates and amounts.
+    rows = [(k, f"call +1 ({200 + k}) 555-{1000 + k} now, paid 2019-04-{10 + k % 20}") for k in range(100)]
+    rows += [(100 + k, f"call ({200 + k}) 555-{3000 + k} now, costs $ 120 {100 + k} 500") for k in range(400)]
+    selector = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "call (321) 555-7777 now, paid 2021-05-17, costs $ 120 321 500"
+    assert [text[a:b] for a, _, b in selector.select(text)] == ["(321) 555-7777"]
+
+
 def test_repeated_bytes_match_plain_python(documents, monkeypatch):
     first: dict[bytes, int] = {}
     data = {doc_id: (text or "").encode() for doc_id, text in TEXTS}
