@@ -195,6 +195,16 @@ def test_numbers_without_country_code_are_no_counterexamples(spark):
     assert [text[a:b] for a, _, b in selector.select(text)] == ["(321) 555-7777"]
 
 
+def test_addresses_written_around_the_rules_are_redacted(spark):
+    # Made-up addresses and prices.
+    rows = [(k, f"mail {'n' * (k % 9 + 1)}.{k}@mail{k}.example.com today, {k} @ {k}.50 each") for k in range(200)]
+    forms = ["jo.doe [at] host.org", "jo @ host.org", "jo(at)host.org", "jo at host dot org", "jo [at] host [dot] org"]
+    rows += [(1000 + k, f"write to {form} today") for k, form in enumerate(forms)] + [(2000, "buy 3 @ 4.50 each, look at it")]
+    found = by_id(personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {found[1000 + k]["text"] for k in range(len(forms))} == {"write to <EMAIL> today"}
+    assert found[2000]["text"] == "buy 3 @ 4.50 each, look at it"
+
+
 def test_repeated_bytes_match_plain_python(documents, monkeypatch):
     first: dict[bytes, int] = {}
     data = {doc_id: (text or "").encode() for doc_id, text in TEXTS}
