@@ -164,6 +164,15 @@ def test_chains_of_near_duplicates_are_one_group(spark):
     assert {row["component_id"] for row in minhash.near_duplicates(frame).collect()} == {0}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    other = " ".join(f"own{k}" for k in range(50))
+    rows = [(1, STORY), (1, STORY), (2, STORY), (2, other), (3, "alone here"), (None, "no id"), (None, "none either")]
+    kept = minhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[3:]]))
+    unique = spark.createDataFrame([(1, STORY), (2, STORY), (3, other)], "doc_id long, text string")
+    assert set(by_id(minhash.keep_one_of_each_group(unique))) == {1, 3}
+
+
 def test_strict_personal_data_and_redaction(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b+c@mail.example.com, 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111 tel +1 (555) 555-0100."
