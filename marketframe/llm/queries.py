@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables, each a function of (session, folder).
 
 ``documents`` has ``doc_id, text, lang, source``; ``benchmark`` has ``item_id,
-text``.  Vocabulary files are looked up in the folder that the environment
-variable ``TOKENIZER_DIR`` names.
+text``, ``pages`` has ``page_id, url``.  Vocabulary files are looked up in the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from marketframe.llm import (
     suffix_dedup,
     token_counts,
     token_files,
+    url_filter,
 )
+from marketframe.llm.url_filter import Rule
 
 
 def vocabulary_path(name: str) -> str:
@@ -83,3 +85,19 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from the labelled ones."""
     return language_id.languages_learned_from_labels(_documents(spark, folder))
+
+
+#: What is known about hosts before any address is judged by its characters.
+URL_RULES = [
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, judged by their address alone."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
