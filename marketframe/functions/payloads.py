@@ -9,17 +9,18 @@ A body is valid when it is one complete JSON object in which
 * ``results`` is an object whose every value is a number or a string holding
   a number.
 
-Other keys are ignored; the date format and the sign of a rate are not
+A key that is given twice has its last value.  Other keys are ignored; the date format and the sign of a rate are not
 checked, and an empty ``results`` object is valid.  Bodies are parsed once
 into Spark's VARIANT type and inspected with ``variant_get`` and
-``schema_of_variant``.
+``schema_of_variant``.  Spark refuses repeated keys unless the session says
+otherwise, so building these expressions sets that option.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -65,6 +66,7 @@ def _has_key(v: Column, key: str) -> Column:
 
 def payload_columns(body: Column | str) -> PayloadColumns:
     """Build the validation and extraction expressions for a body column."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = F.col(body) if isinstance(body, str) else body
     v = F.try_parse_json(b)
     kind = F.schema_of_variant(v)

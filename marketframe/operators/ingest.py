@@ -86,6 +86,7 @@ def classified_documents(responses: DataFrame) -> DataFrame:
     p = payload_columns("body")
     out = responses.select(
         "response_id",
+        "endpoint",
         "request_date",
         response_outcome("status_code", "body").alias("outcome"),
         p.date_text.alias("date"),
@@ -96,6 +97,7 @@ def classified_documents(responses: DataFrame) -> DataFrame:
     ok = F.col("outcome") == F.lit(OK)
     return out.select(
         "response_id",
+        "endpoint",
         "request_date",
         "outcome",
         *[F.when(ok, F.col(c)).alias(c) for c in ("date", "base", "results", "ingested_at")],

@@ -156,3 +156,53 @@ def close_prices_for_landing(
         *list(tickers.values()),
         run_time(run_ts).alias("ingested_at"),
     )
+
+
+def prices_from_bars(bars: DataFrame, run_ts=None) -> DataFrame:
+    """Cleaned price rows of the listed assets from daily bars, the newest bar per day winning."""
+    latest = latest_bar_per_day(filter_assets(bars, list(ASSET_COLUMNS), "ticker"))
+    return latest.select(
+        "market_date",
+        F.col("ticker").alias("asset"),
+        F.col("Close").alias("value"),
+        "ingested_at",
+        run_time(run_ts).alias("processed_at"),
+    )
+
+
+def price_gaps(prices: DataFrame, assets: list[str] | None = None) -> DataFrame:
+    """Runs of calendar days without a close, per asset, and what causes them.
+
+    The span reaches from the first to the last market day of any asset.  A day
+    in it lacks a close if the asset has no row or a NULL value.  A run with a
+    weekday without any row is a 'missing_download'; otherwise one with a NULL
+    value is a 'holiday', and the rest are a 'weekend'.
+    """
+    assets = assets or list(ASSET_COLUMNS)
+    span = prices.agg(F.min("market_date").alias("first"), F.max("market_date").alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("market_date")).select(
+        "market_date", F.explode(F.array(*map(F.lit, assets))).alias("asset")
+    )
+    rows = prices.select("market_date", "asset", "value", F.lit(True).alias("has_row"))
+    open_days = days.join(rows, ["market_date", "asset"], "left").where(F.col("value").isNull())
+    # Consecutive days keep the same distance from their row number.
+    number = F.row_number().over(Window.partitionBy("asset").orderBy("market_date"))
+    missing = F.col("has_row").isNull() & (F.weekday("market_date") < 5)
+    return (
+        open_days.withColumn("_run", F.date_sub("market_date", number))
+        .groupBy("asset", "_run")
+        .agg(
+            F.min("market_date").alias("gap_start"),
+            F.max("market_date").alias("gap_end"),
+            F.count("*").cast("int").alias("gap_days"),
+            F.count("has_row").cast("int").alias("null_days"),
+            F.count_if(missing).cast("int").alias("missing_weekdays"),
+        )
+        .drop("_run")
+        .withColumn(
+            "cause",
+            F.when(F.col("missing_weekdays") > 0, "missing_download")
+            .when(F.col("null_days") > 0, "holiday")
+            .otherwise("weekend"),
+        )
+    )

@@ -18,6 +18,8 @@ from marketframe.operators.common import latest_by, run_time
 HISTORICAL_MARK = "/forex_historical_data/"
 DAILY_MARK = "/forex_daily_data/"
 
+_KEYS = ["currency", "exchange_date"]
+
 
 def historical_files(snapshots: DataFrame) -> DataFrame:
     """Snapshots that came from historical (backfill) landing files."""
@@ -119,6 +121,32 @@ def clean_rates(snapshots: DataFrame, run_ts=None) -> DataFrame:
     ).withColumn("processed_at", run_time(run_ts))
 
 
+def rate_versions(candidates: DataFrame) -> DataFrame:
+    """Every version of each rate and the period in which it was current.
+
+    At any instant the rate of a (currency, exchange_date) is that of its latest
+    candidate by then (same instant: the larger one, NULL below all numbers).  A
+    new version starts when that rate changes; a delivery that repeats it starts
+    none.  Columns: currency, exchange_date, version (from 1), rate, valid_from,
+    valid_to (NULL for the last).  Candidates without ``ingested_at`` don't count.
+    """
+    # One row per key and instant, combined map-side, is all that the windows sort.
+    known = (
+        candidates.where(F.col("ingested_at").isNotNull())
+        .groupBy(*_KEYS, F.col("ingested_at").alias("valid_from"))
+        .agg(F.max("rate").alias("rate"))
+    )
+    in_time = Window.partitionBy(*_KEYS).orderBy("valid_from")
+    starts = F.lag("valid_from").over(in_time).isNull() | ~F.col("rate").eqNullSafe(F.lag("rate").over(in_time))
+    return known.withColumn("_starts", starts).where("_starts").select(
+        *_KEYS,
+        F.row_number().over(in_time).alias("version"),
+        "rate",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
 def merged_history_and_daily(snapshots: DataFrame, run_ts=None) -> DataFrame:
     """Cleaned rates of history and daily files merged, in one keyed aggregation.
 

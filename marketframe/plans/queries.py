@@ -470,6 +470,16 @@ def rolling_rate_asset_correlation_query(spark: SparkSession, folder: str) -> Da
     return analytics.rolling_rate_asset_correlation(gold(spark, folder))
 
 
+def correlation_regimes_query(spark: SparkSession, folder: str, strong: float = 0.5) -> DataFrame:
+    """Periods of positive, negative and weak trailing correlation per currency and asset."""
+    return analytics.correlation_regimes(rolling_rate_asset_correlation_query(spark, folder), strong)
+
+
+def gold_price_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days without a close in the cleaned prices, with their cause."""
+    return prices.price_gaps(silver_prices(spark, folder))
+
+
 def rolling_rate_volatility_query(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 30-row volatility of daily log changes."""
     return analytics.rolling_rate_volatility(rate_changes(spark, folder))

@@ -6,12 +6,11 @@ a commit marker in ``<table>/_commits/`` created after that job succeeded.
 Readers only see committed loads, so a write stopped at any point leaves the
 previous state readable, and a load is never half visible.
 
-* Append tables (raw data) read every committed load.
-* Snapshot tables read only the newest committed load; replacing the table
-  writes a new load (old loads stay on disk and are never read again).
-* A snapshot may be partitioned (by month); :meth:`replace_partitions`
-  rewrites only the partitions present in a batch with Spark's dynamic
-  partition overwrite and leaves the files of other partitions untouched.
+* An append adds its load to the table.
+* A snapshot marker lists all folders that make up the table from then on:
+  one new load (:meth:`overwrite`), the old months next to new ones
+  (:meth:`replace_partitions`), or all loads with some written anew
+  (:meth:`rewrite_loads`).  Folders that are listed no more stay on disk.
 
 Processing state of raw loads (which loads the cleaned tables already hold)
 is kept in ``<table>/_state/`` as small records, so marking rows processed
@@ -66,111 +65,113 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _has_files(self, path: str) -> bool:
+    def _names(self, path: str) -> list[str]:
+        """Sorted names in a folder, none if it is missing."""
         fs, p = self._fs(path)
-        if not fs.exists(p):
-            return False
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+        return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+    def _has_files(self, path: str) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self._names(path))
 
     # -- commit log --------------------------------------------------------
 
-    def commits(self, name: str) -> list[tuple[str, str]]:
-        """Committed (load_id, kind) pairs in commit order.
+    def _markers(self, name: str) -> list[tuple[str, str, str]]:
+        """``file, load_id, kind`` of each commit in order; their number is that of the loads.
 
-        A commit is an empty marker file named ``<sequence>_<load_id>.<kind>``
-        created after the load's Spark job succeeded; listing the folder is
-        enough to know the table's state, with no job to run.  The list is
-        bounded by the number of loads, not by data volume.
+        A marker is named ``<sequence>_<load_id>.<kind>``, so one listing tells
+        the table's loads.
         """
-        fs, p = self._fs(os.path.join(self.location(name), "_commits"))
-        if not fs.exists(p):
-            return []
-        names = sorted(st.getPath().getName() for st in fs.listStatus(p))
         out, seen = [], set()
-        for n in names:
-            if n.startswith(".") or "_" not in n or "." not in n:
+        for file in self._names(os.path.join(self.location(name), "_commits")):
+            if file.startswith("."):
                 continue
-            body, kind = n.rsplit(".", 1)
+            body, kind = file.rsplit(".", 1)
             load_id = body.split("_", 1)[1]
             if load_id not in seen:
                 seen.add(load_id)
-                out.append((load_id, kind))
+                out.append((file, load_id, kind))
         return out
 
-    def _commit(self, name: str, load_id: str, kind: str, schema: T.StructType) -> None:
-        # The marker holds the load's schema, so a load without rows (no
-        # data files) still reads as an empty table of the right shape.
+    def _commit(
+        self, name: str, load_id: str, kind: str, schema: T.StructType, folders: list[str], note: dict | None = None
+    ) -> None:
+        # The schema lets a load without rows read as an empty table of the right shape.
+        content = {"schema": schema.jsonValue(), "folders": folders, "note": note or {}}
         marker = f"{time.time_ns():020d}_{load_id}.{kind}"
         fs, p = self._fs(os.path.join(self.location(name), "_commits", marker))
         out = fs.create(p, False)
-        out.write(bytearray(schema.json().encode("utf-8")))
+        out.write(bytearray(json.dumps(content).encode("utf-8")))
         out.close()
 
-    def _schema_of(self, name: str, load_id: str) -> T.StructType:
-        fs, p = self._fs(os.path.join(self.location(name), "_commits"))
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if n.split("_", 1)[-1].rsplit(".", 1)[0] == load_id:
-                stream = fs.open(st.getPath())
-                jvm = self.spark.sparkContext._jvm
-                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                stream.close()
-                return T.StructType.fromJson(json.loads(text))
-        raise FileNotFoundError(load_id)
-
-    def _read_load(self, name: str, load_id: str) -> DataFrame:
-        path = os.path.join(self.location(name), f"load_id={load_id}")
-        if self._has_files(path) and self._has_data(path):
-            return self.spark.read.parquet(path)
-        return self.spark.createDataFrame([], self._schema_of(name, load_id))
-
-    def _has_data(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            n = it.next().getPath().getName()
-            if n.endswith(".parquet"):
-                return True
-        return False
+    def _content(self, name: str, marker: str) -> dict:
+        fs, p = self._fs(os.path.join(self.location(name), "_commits", marker))
+        stream = fs.open(p)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
+
+    def _folders(self, name: str) -> list[str]:
+        """Folders that make up the table: those of the newest snapshot and of later appends."""
+        markers = self._markers(name)
+        start = max((k for k, (_, _, kind) in enumerate(markers) if kind == "snapshot"), default=-1)
+        listed = self._content(name, markers[start][0])["folders"] if start >= 0 else []
+        return [*listed, *[f"load_id={load_id}" for _, load_id, _ in markers[start + 1 :]]]
 
     def exists(self, name: str) -> bool:
-        return bool(self.commits(name))
+        return bool(self._markers(name))
 
     # -- reads -------------------------------------------------------------
 
+    def version(self, name: str) -> str | None:
+        """Id of the newest commit: it changes whenever the table does."""
+        markers = self._markers(name)
+        return markers[-1][1] if markers else None
+
     def current_load(self, name: str) -> str | None:
         """Newest committed snapshot load (or None)."""
-        snaps = [lid for lid, kind in self.commits(name) if kind == "snapshot"]
+        snaps = [load_id for _, load_id, kind in self._markers(name) if kind == "snapshot"]
         return snaps[-1] if snaps else None
 
+    def note(self, name: str) -> dict:
+        """What the newest commit was written with."""
+        markers = self._markers(name)
+        return self._content(name, markers[-1][0])["note"] if markers else {}
+
+    def loads(self, name: str) -> list[str]:
+        """Ids of the loads that make up the table."""
+        return list(dict.fromkeys(f.split("/")[0].split("=", 1)[1] for f in self._folders(name)))
+
     def read(self, name: str) -> DataFrame | None:
         """Current contents of a table, or None when it was never committed."""
-        commits = self.commits(name)
-        if not commits:
+        markers = self._markers(name)
+        if not markers:
             return None
-        loc = self.location(name)
-        snaps = [lid for lid, kind in commits if kind == "snapshot"]
-        if snaps:
-            return self._read_load(name, snaps[-1]).withColumn("load_id", F.lit(snaps[-1]))
-        paths = [
-            os.path.join(loc, f"load_id={lid}")
-            for lid, _ in commits
-            if self._has_data(os.path.join(loc, f"load_id={lid}"))
-        ]
+        fields = [f for f in T.StructType.fromJson(self._content(name, markers[-1][0])["schema"]) if f.name != "load_id"]
+        schema = T.StructType([*fields, T.StructField("load_id", T.StringType())])
+        paths = [os.path.join(self.location(name), folder) for folder in self._folders(name)]
         if not paths:
-            schema = self._schema_of(name, commits[-1][0])
-            return self.spark.createDataFrame([], schema).withColumn("load_id", F.lit(None).cast("string"))
-        return self.spark.read.option("basePath", loc).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.location(name)).parquet(*paths)
 
     # -- writes ------------------------------------------------------------
 
+    def _write(self, df: DataFrame, name: str, load_id: str, partition_by: list[str] | None = None) -> None:
+        if partition_by:
+            # One writer per partition value: a few files per month instead
+            # of one per task and month.
+            df = df.repartition(*partition_by)
+        df.write.mode("overwrite").parquet(
+            os.path.join(self.location(name), f"load_id={load_id}"), partitionBy=partition_by
+        )
+
+    def _committed(self, name: str, load_id: str) -> bool:
+        return any(load_id == known for _, known, _ in self._markers(name))
+
     def append(self, df: DataFrame, name: str, load_id: str) -> str:
         """Add ``df`` as one load; re-running the same ``load_id`` is idempotent."""
-        if load_id in {lid for lid, _ in self.commits(name)}:
-            return load_id
-        target = os.path.join(self.location(name), f"load_id={load_id}")
-        df.write.mode("overwrite").parquet(target)
-        self._commit(name, load_id, "append", df.schema)
+        if not self._committed(name, load_id):
+            self._write(df, name, load_id)
+            self._commit(name, load_id, "append", df.schema, [])
         return load_id
 
     def overwrite(
@@ -179,6 +180,7 @@ class TableStore:
         name: str,
         partition_by: list[str] | None = None,
         load_id: str | None = None,
+        note: dict | None = None,
     ) -> str:
         """Replace the whole table with ``df`` (a new snapshot load).
 
@@ -188,38 +190,60 @@ class TableStore:
         its own current contents.
         """
         load_id = load_id or new_load_id()
-        if load_id in {lid for lid, _ in self.commits(name)}:
+        if not self._committed(name, load_id):
+            self._write(df, name, load_id, partition_by)
+            self._commit(name, load_id, "snapshot", df.schema, [f"load_id={load_id}"], note)
+        return load_id
+
+    def _partitions(self, name: str, folder: str, depth: int) -> list[str]:
+        """The partition folders below a load, as listed in snapshot markers."""
+        if folder.count("/") == depth:
+            return [folder]
+        below = [n for n in self._names(os.path.join(self.location(name), folder)) if "=" in n]
+        return [found for n in below for found in self._partitions(name, f"{folder}/{n}", depth)]
+
+    def replace_partitions(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str],
+        emptied: list[str] = (),
+        load_id: str | None = None,
+        note: dict | None = None,
+    ) -> str:
+        """Replace the partitions that ``df`` has rows in, all at once.
+
+        ``emptied`` names further partitions (``month=2024-01``) that lose their
+        rows unless ``df`` has some.  Creates the table when it is missing.  The
+        files of other partitions stay untouched, and readers see either all
+        replaced partitions or none.  Safe for a result computed from the table.
+        """
+        load_id = load_id or new_load_id()
+        if self._committed(name, load_id):
             return load_id
-        target = os.path.join(self.location(name), f"load_id={load_id}")
-        if partition_by:
-            # One writer per partition value: a few files per month instead
-            # of one per task and month.
-            df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        self._commit(name, load_id, "snapshot", df.schema)
+        self._write(df, name, load_id, partition_by)
+        depth = len(partition_by)
+        new = self._partitions(name, f"load_id={load_id}", depth)
+        replaced = {folder.split("/", 1)[1] for folder in new} | set(emptied)
+        old = [part for folder in self._folders(name) for part in self._partitions(name, folder, depth)]
+        kept = [folder for folder in old if folder.split("/", 1)[1] not in replaced]
+        self._commit(name, load_id, "snapshot", df.schema, [*kept, *new], note)
         return load_id
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Rewrite only the partitions that ``df`` has rows in.
+    def rewrite_loads(self, name: str, contents: dict[str, tuple[str, DataFrame]]) -> None:
+        """Replace whole loads, all at once: ``contents`` maps an id to a new id and its rows.
 
-        Creates the table when it is missing.  Other partitions keep their
-        files untouched.
+        Loads that aren't named stay as they are.  Rewritten ones keep their
+        processing state.
         """
-        current = self.current_load(name)
-        if current is None:
-            self.overwrite(df, name, partition_by)
-            return
-        target = os.path.join(self.location(name), f"load_id={current}")
-        (
-            df.repartition(*partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(target)
-        )
+        state = {row["load_id"]: row["processed_at"] for row in self.load_state(name).collect()}
+        for old, (new, df) in contents.items():
+            self._write(df.drop("load_id"), name, new)
+            if state.get(old):
+                self.mark_loads(name, [new], state[old])
+        now = lambda load_id: contents[load_id][0] if load_id in contents else load_id
+        folders = [f"load_id={now(load_id)}" for load_id in self.loads(name)]
+        self._commit(name, new_load_id(), "snapshot", self.read(name).schema, folders)
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Write ``df`` under the root's hidden staging folder and read it back.
