@@ -437,3 +437,56 @@ FROM rate_snapshots
 WHERE ({_PARSED_DATE}) IS NULL
 GROUP BY file_path
 """
+
+GOLD_PRICE_GAPS_SQL = f"""
+WITH {_PRICES},
+span AS (SELECT min(market_date) AS first, max(market_date) AS last FROM clean_prices),
+days AS (
+  SELECT a.asset, CAST(d.day AS DATE) AS day
+  FROM span, unnest(generate_series(first, last, INTERVAL 1 DAY)) AS d(day),
+       (VALUES ('GLD'), ('USO'), ('^STOXX50E'), ('^TNX')) AS a(asset)
+),
+marked AS (
+  SELECT d.asset, d.day, p.market_date IS NULL AS no_row, p.value IS NOT NULL AS has_close,
+         sum(CASE WHEN p.value IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY d.asset ORDER BY d.day) AS closes
+  FROM days d LEFT JOIN clean_prices p ON p.asset = d.asset AND p.market_date = d.day
+),
+gaps AS (
+  SELECT asset, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS gap_days,
+         CAST(count(*) FILTER (WHERE NOT no_row) AS INTEGER) AS null_days,
+         CAST(count(*) FILTER (WHERE no_row AND isodow(day) <= 5) AS INTEGER) AS missing_weekdays
+  FROM marked WHERE NOT has_close GROUP BY asset, closes
+)
+SELECT *, CASE WHEN missing_weekdays > 0 THEN 'missing_download'
+               WHEN null_days > 0 THEN 'holiday' ELSE 'weekend' END AS cause
+FROM gaps
+"""
+
+RATE_VERSION_HISTORY_SQL = f"""
+WITH {_NORMALIZED},
+current AS (
+  SELECT currency, exchange_date, ingested_at, max(rate) AS rate
+  FROM normalized WHERE ingested_at IS NOT NULL GROUP BY ALL
+),
+begun AS (
+  SELECT * FROM current
+  QUALIFY row_number() OVER k = 1 OR rate IS DISTINCT FROM lag(rate) OVER k
+  WINDOW k AS (PARTITION BY currency, exchange_date ORDER BY ingested_at)
+)
+SELECT currency, exchange_date, CAST(row_number() OVER k AS INTEGER) AS version, rate,
+       ingested_at AS valid_from, lead(ingested_at) OVER k AS valid_to
+FROM begun WINDOW k AS (PARTITION BY currency, exchange_date ORDER BY ingested_at)
+"""
+
+INGEST_RAW_SQL = """
+SELECT table_name, CAST(timezone('UTC', at) AS DATE) AS ingested_day, count(*) AS rows
+FROM (
+  SELECT CASE WHEN contains(file_path, '/forex_daily_data/') THEN 'forex_daily_data'
+              ELSE 'forex_historical_data' END AS table_name, TRY_CAST(ingested_at AS TIMESTAMPTZ) AS at
+  FROM rate_snapshots
+  WHERE contains(file_path, '/forex_daily_data/') OR contains(file_path, '/forex_historical_data/')
+  UNION ALL SELECT 'macro_finance_monthly_data', ingested_at FROM macro_downloads
+  UNION ALL SELECT 'price_bars', ingested_at FROM price_bars
+)
+GROUP BY ALL
+"""
