@@ -85,10 +85,34 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     return source.mapInArrow(run, f"doc_id {kind}, token_ids array<int>, decoded binary")
 
 
+def round_trip(documents: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id, token_ids, decoded`` per row: :func:`encode` and :func:`decode` in one pass.
+
+    Every task then needs one Python process instead of two.
+    """
+    source = documents.select("doc_id", F.col("text").cast("string"))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = byte_level_encoder(vocabulary.value)
+        for part in text_slices(batches):
+            rows, texts = [], []
+            for text in part.column("text").to_pylist():
+                ids = encoder.encode(text or "")
+                rows.append(np.array(ids, dtype=np.int32))
+                texts.append(encoder.decode(ids))
+            ids = id_lists(np.concatenate(rows), [len(row) for row in rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), ids, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"]
+            )
+
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(run, f"doc_id {kind}, token_ids array<int>, decoded binary")
+
+
 def round_trip_digests(documents: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count, digest of its ids and digest of the decoded bytes."""
-    decoded = decode(encode(documents, rank_file), rank_file)
-    return decoded.select(
+    return round_trip(documents, rank_file).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias(

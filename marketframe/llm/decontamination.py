@@ -8,7 +8,8 @@ compared word for word.
 
 Words are runs of digits, letters a-z after lower-casing A-Z, and characters
 beyond ASCII.  A text that is null or has no words has no windows and no hits.
-Items without an id mark words but are not listed.
+Items without an id mark words but are not listed.  Repeated rows get equal
+results.
 """
 
 from __future__ import annotations
@@ -108,10 +109,15 @@ def _word_frequency(texts: DataFrame, vocabulary: frozenset[bytes]) -> dict[byte
     return {bytes(row["word"]): row["n"] for row in rows}
 
 
-def _search_block(texts: DataFrame, items: list[tuple[str | None, str | None]], size: int) -> DataFrame:
+_FOUND = ["_words", "_runs", "_items"]
+
+
+def _search_block(documents: DataFrame, items: list[tuple[str | None, str | None]], size: int) -> DataFrame:
+    """Add words, runs and items of one block to each row."""
     index = PassageIndex(items, size)
-    index.order_by(_word_frequency(texts, index.vocabulary))
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    index.order_by(_word_frequency(documents, index.vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+    names = [*documents.columns, *_FOUND]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -123,46 +129,50 @@ def _search_block(texts: DataFrame, items: list[tuple[str | None, str | None]],
                 runs.append([{"start": start, "end": end} for start, end in hits])
                 items.append(sorted(owners))
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array(counts, pa.int64()),
-                    pa.array(runs, pa.list_(span)),
-                    pa.array(items, pa.list_(pa.string())),
-                ],
-                ["doc_id", "n_words", "runs", "items"],
-            )
+            added = [pa.array(counts, pa.int64()), pa.array(runs, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*part.columns, *added], names)
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, runs array<struct<start:int,end:int>>, items array<string>"
-    return texts.mapInArrow(run, schema)
+    kinds = ("long", "array<struct<start:int,end:int>>", "array<string>")
+    added = [F.lit(None).cast(kind).alias(name) for name, kind in zip(_FOUND, kinds)]
+    return documents.mapInArrow(run, documents.limit(0).select("*", *added).schema)
 
 
-def find_passages(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, n_words, runs, items`` per document.
+def _mark_passages(documents: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Every row with what was found in it.
 
-    ``runs`` are the word ranges inside item windows and ``items`` the sorted
-    ids of those items.  The items are taken in blocks of bounded size, each
-    searched for in all documents; most benchmarks fit one block.  With more
-    blocks than one, rows that share a ``doc_id`` are returned as one.
+    The items are taken in blocks of bounded size, each searched for in all
+    documents; most benchmarks fit one block.  The findings of several blocks are
+    brought together by text, so each row gets its own whatever its id.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string"))
     wanted = items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     characters = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = characters // BLOCK_CHARACTERS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    passes = [
-        _search_block(texts, [tuple(row) for row in wanted.where(block == number).collect()], size)
-        for number in range(blocks)
-    ]
+    search = lambda rows, number: _search_block(
+        rows, [tuple(row) for row in wanted.where(block == number).collect()], size
+    )
     if blocks == 1:
-        return passes[0]
-    merged = reduce(DataFrame.union, passes).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        return search(documents, 0)
+    keyed = documents.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    passes = [search(keyed.select("_text", "text"), number).drop("text") for number in range(blocks)]
+    merged = reduce(DataFrame.union, passes).groupBy("_text").agg(
+        F.max("_words").alias("_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_runs")))).alias("_runs"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("_items"),
+    )
+    return keyed.join(merged.withColumn("_runs", _joined_runs("_runs")), "_text").drop("_text")
+
+
+def find_passages(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id, n_words, runs, items`` per document.
+
+    ``runs`` are the word ranges inside item windows and ``items`` the sorted
+    ids of those items.
+    """
+    texts = documents.select("doc_id", F.col("text").cast("string"))
+    return _mark_passages(texts, items, size).select(
+        "doc_id", *[F.col(name).alias(name[1:].replace("words", "n_words")) for name in _FOUND]
     )
-    return merged.withColumn("runs", _joined_runs("runs"))
 
 
 def _joined_runs(column: str) -> F.Column:
@@ -196,6 +206,9 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = WINDOW_WOR
 
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Documents without any passage of the items, all columns kept."""
-    hit = contamination(documents, items, size).where("contaminated").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    """Documents without any passage of the items, all columns as they came.
+
+    Each row is judged by its own text, rows that share an id or lack one too.
+    """
+    marked = _mark_passages(documents, items, size)
+    return marked.where(F.size("_runs") == 0).select(*documents.columns)

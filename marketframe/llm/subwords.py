@@ -1,19 +1,25 @@
 """Subword vocabularies on the tokenizers library, with a memo of whole words.
 
 Prose repeats its words, so each worker encodes a word once and then looks it
-up.  The memo is emptied when it is full; that costs time, never a result.
+up.  The memo is emptied when it is full, and long words never enter it; that
+costs time, never a result.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, models
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
+MEMO_LENGTH = 40
 
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -89,10 +95,12 @@ class ByteLevelEncoder:
         for piece in self._pieces(text):
             known = memo.get(piece)
             if known is None:
-                if len(memo) >= MEMO_WORDS:
-                    memo.clear()
                 tokens = self._model.tokenize(as_byte_characters(piece.encode()))
-                known = memo[piece] = [token.id for token in tokens]
+                known = [token.id for token in tokens]
+                if len(piece) <= MEMO_LENGTH:
+                    if len(memo) >= MEMO_WORDS:
+                        memo.clear()
+                    memo[piece] = known
             ids += known
         return ids
 
@@ -113,23 +121,44 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
-        self._memo: dict[str, list[int]] = {}
         self._runs: dict[str, list[int]] = {}
+        self._forget()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text, without special tokens."""
-        memo, ids = self._memo, []
-        for word in text.replace("\n", " ").split(" "):
-            known = memo.get(word)
-            if known is None:
-                if len(memo) >= MEMO_WORDS:
-                    memo.clear()
-                known = memo[word] = self._encode_word(word)
-            ids += known
-        return ids
+    def _forget(self) -> None:
+        # Each known word has a slot; its ids stand between two ends.
+        self._slots: dict[str, int] = {}
+        self._ids, self._ends = array("i"), array("q", [0])
+
+    def _learn(self, word: str) -> int:
+        self._ids.extend(self._encode_word(word))
+        self._ends.append(len(self._ids))
+        slot = self._slots[word] = len(self._ends) - 2
+        return slot
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts one after another, without special tokens, and the count of each text.
+
+        Each distinct word of the texts is looked up once; null counts as empty.
+        """
+        if len(self._slots) >= 2 * MEMO_WORDS:
+            self._forget()
+        lists = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = [-1 if slot is None else slot for slot in map(self._slots.get, distinct)]
+        slots = np.array(
+            [self._learn(word) if slot < 0 else slot for word, slot in zip(distinct, known)], dtype=np.int64
+        )[words.indices.to_numpy()]
+        ids, ends = np.array(self._ids), np.array(self._ends)
+        sizes = ends[slots + 1] - ends[slots]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        place = np.repeat(ends[slots] - done[:-1], sizes) + np.arange(done[-1])
+        return ids[place], np.diff(done[lists.offsets.to_numpy()])
 
     def _encode_word(self, word: str) -> list[int]:
+        if word.isascii() and (known := self._runs.get(word.lower())):
+            return known
         if not _PLAIN_WORD.fullmatch(word):
             return self._tokenizer.encode(word, add_special_tokens=False).ids
         # Letters up to U+00FF have one lower-case form and are already

@@ -73,16 +73,14 @@ def write(
         attempt, name, first, total = f".{uuid.uuid4().hex}", None, None, 0
         for part in text_slices(batches):
             keys = pc.fill_null(part.column("doc_id"), NO_ID).to_numpy()
-            rows = [
-                np.array([*encoder.encode(text or ""), end_id], dtype=id_type)
-                for text in part.column("text").to_pylist()
-            ]
-            ends = total + np.cumsum([len(row) for row in rows], dtype="<i8")
+            ids, counts = encoder.encode(part.column("text"))
+            ids = np.insert(ids, np.cumsum(counts), end_id).astype(id_type)
+            ends = total + np.cumsum(counts + 1, dtype="<i8")
             if name is None:
                 os.makedirs(path, exist_ok=True)
                 first = int(keys[0])
                 name = f"{path}/{first - NO_ID:020d}"
-            for kind, values in (("ids", np.concatenate(rows)), ("ends", ends), ("docs", keys)):
+            for kind, values in (("ids", ids), ("ends", ends), ("docs", keys)):
                 with open(f"{name}{attempt}.{kind}", "ab") as out:
                     out.write(values.tobytes())
             total = int(ends[-1])

@@ -361,3 +361,41 @@ def test_empty_tables_give_empty_results(spark, none):
         language_id.languages_learned_from_labels(none),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("characters", [2_000_000, 40])
+def test_contaminated_rows_go_whatever_their_id(spark, monkeypatch, characters):
+    # The smaller bound makes several blocks of the same items.
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", characters)
+    leaked = "a text of its own with " + STORY[:200]
+    rows = [(1, leaked, "x"), (1, "clean text under the same id", "x"), (None, leaked, "y"), (None, "clean", "y")]
+    rows += [(2, "clean", "z"), (2, "clean", "z"), (3, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, items string")
+    items = spark.createDataFrame([("a", STORY[:200]), ("b", STORY[60:300]), (None, "q w e")], "item_id string, text string")
+    kept = decontamination.remove_contaminated(documents, items)
+    assert kept.columns == documents.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, documents.where("text is null or text like 'clean%'").collect()))
+    found = decontamination.contamination(documents, items)
+    assert found.count() == len(rows)
+    assert found.where("contaminated").select("n_hit", "n_items").distinct().count() == 1
+
+
+def test_pipeline_keeps_clean_rows_and_decodes_them(spark, vocabularies, tmp_path):
+    import corpus_pipeline
+
+    clean = [f"Number {k} tells its own story about {' '.join(f'topic{k * j % 997}' for j in range(1, 60))}." for k in range(30)]
+    leaked = STORY[:300]
+    rows = [(k, text, "en", "host") for k, text in enumerate(clean)]
+    rows += [(100, clean[0], "en", "host"), (101, f"see {leaked}", "en", "host"), (102, None, None, None), (103, "", "en", None)]
+    schema = "doc_id long, text string, lang string, source string"
+    for name, frame in (
+        ("some", spark.createDataFrame(rows, schema)),
+        ("none", spark.createDataFrame([], schema)),
+    ):
+        frame.write.parquet(str(tmp_path / name / "documents.parquet"))
+        spark.createDataFrame([("i", leaked)], "item_id string, text string").write.parquet(
+            str(tmp_path / name / "benchmark.parquet")
+        )
+    found = {row["doc_id"]: row["text"] for row in corpus_pipeline.run(spark, str(tmp_path / "some")).collect()}
+    assert found == dict(enumerate(clean))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
