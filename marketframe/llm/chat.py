@@ -1,7 +1,7 @@
 """Chat formatting: turns of typed parts to one training text with a loss mask.
 
-A turn's parts are text, images, audio and documents.  Text is copied;
-attachments become placeholders in their place, and a separate list records
+A turn's parts are text, images, audio, documents or of any other type.  Text is
+copied; attachments become placeholders in their place, and a separate list records
 where each one belongs and how many tokens it expands to.  Only what the
 assistant says is trained on.
 
@@ -30,10 +30,24 @@ _RESTS = r"(/?s>|/?INST\]|/?SYS>>|\|[A-Za-z0-9_]+\|>)"
 
 PART_TYPE = "array<struct<type:string,text:string,ref:string,units:double>>"
 
-#: Tokens per unit of an attachment: image patches, seconds of audio, pages.
+#: Tokens per unit of an attachment: image patches, seconds of audio, pages.  Other
+#: types count one per unit.
 TOKENS_PER_UNIT = {"image": 1.0, "audio": 25.0, "document": 1000.0}
 
 
+def is_text(part: Column) -> Column:
+    """Whether a part is copied; a part without a type is text."""
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def placeholder(part: Column) -> Column:
+    """What stands for an attachment of any type, such as ``<|image|>``."""
+    name = F.regexp_replace(part["type"], "[^A-Za-z0-9_]", "_")
+    # Nor may a type's name be taken for the start or end of a turn.
+    control = name.isin(*[mark[2:-2] for mark in (TURN, BODY, END)]) | (name == "")
+    return F.concat(F.lit("<|"), name, F.when(control, "_").otherwise(""), F.lit("|>"))
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, rf"{_OPENS}(\\*){_RESTS}", r"$1\\$2$3")
 
@@ -62,8 +76,7 @@ def flatten_parts(parts: Column) -> Column:
         F.coalesce(parts, F.array().cast(PART_TYPE)),
         state(F.lit(""), F.lit("")),
         lambda s, part: F.when(
-            part["type"].isin(*TOKENS_PER_UNIT),
-            state(F.concat(closed(s), F.lit("<|"), part["type"], F.lit("|>")), F.lit("")),
+            ~is_text(part), state(F.concat(closed(s), placeholder(part)), F.lit(""))
         ).otherwise(state(s["done"], F.concat(s["open"], F.coalesce(part["text"], F.lit(""))))),
         closed,
     )
@@ -72,13 +85,13 @@ def flatten_parts(parts: Column) -> Column:
 def attachments(parts: Column) -> Column:
     """``type, ref, n_tokens`` of each placeholder, in order."""
     rate = F.create_map(*[F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair])
-    found = F.filter(F.coalesce(parts, F.array().cast(PART_TYPE)), lambda part: part["type"].isin(*TOKENS_PER_UNIT))
+    found = F.filter(F.coalesce(parts, F.array().cast(PART_TYPE)), lambda part: ~is_text(part))
     return F.transform(
         found,
         lambda part: F.struct(
             part["type"].alias("type"),
             part["ref"].alias("ref"),
-            F.ceil(F.coalesce(part["units"], F.lit(1.0)) * rate[part["type"]]).alias("n_tokens"),
+            F.ceil(F.coalesce(part["units"], F.lit(1.0)) * F.coalesce(rate[part["type"]], F.lit(1.0))).alias("n_tokens"),
         ),
     )
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import id_lists, text_slices
 from marketframe.llm.components import connected_components
+from marketframe.llm.rows import numbered_rows
 from marketframe.llm.scratch import settle
 from marketframe.llm.shingles import mix, numbers, shingle_sets
 
@@ -254,22 +255,10 @@ def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int =
     Each row is judged by itself: an id with several texts loses only those
     that repeat another row, and one of equal rows stays.
     """
-    copy = F.xxhash64("text")
-    repeated = settle(
-        documents.groupBy("doc_id")
-        .agg(F.min(copy).alias("_first"), F.count("*").alias("n"))
-        .where("n > 1 or doc_id is null")
-        .select("doc_id", "_first")
-    )
-    if repeated.isEmpty():
+    named = numbered_rows(documents)
+    if named is None:
         others = near_duplicates(documents, words, percent).where("not kept").select("doc_id")
         return documents.join(others, "doc_id", "left_anti")
-    # One text of an id goes by that id, any other by a number above all ids.
-    number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
-    by_id = F.col("doc_id").isNotNull() & (F.coalesce("_first", copy) == copy)
-    named = documents.join(repeated, "doc_id", "left").withColumn(
-        "_row", F.when(by_id, F.col("doc_id").cast("long")).otherwise(number)
-    )
     found = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), words, percent)
     others = found.where("not kept").select(F.col("doc_id").alias("_row"))
     return named.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*documents.columns)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import text_slices
 from marketframe.llm.decontamination import merge_runs
+from marketframe.llm.rows import numbered_rows
 from marketframe.llm.scratch import settle_compressed
 from marketframe.llm.shingles import RollingHash, mix
 from marketframe.llm.suffix_array import suffix_array
@@ -357,9 +358,20 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` per document.
 
     ``removed`` are the merged byte ranges taken out and ``kept`` the bytes left,
-    which may cut a character in two.
+    which may cut a character in two.  Where an id has several texts, all but one
+    count as later than every other document; equal rows get equal results.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = numbered_rows(texts)
+    if named is None:
+        return _without_spans(texts, repeated_spans(texts))
+    rows = named.select(F.col("_row").alias("doc_id"), "text").distinct()
+    found = _without_spans(rows, repeated_spans(rows)).withColumnRenamed("doc_id", "_row")
+    return named.select("doc_id", "_row").join(found, "_row").drop("_row")
+
+
+def _without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Merge each text's spans and take them out."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -377,7 +389,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "removed", "kept"],
             )
 
-    return texts.join(repeated_spans(documents), "doc_id", "left").mapInArrow(
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         run, "doc_id long, n_bytes long, removed array<struct<start:int,stop:int>>, kept binary"
     )
 

@@ -399,3 +399,27 @@ def test_pipeline_keeps_clean_rows_and_decodes_them(spark, vocabularies, tmp_pat
     found = {row["doc_id"]: row["text"] for row in corpus_pipeline.run(spark, str(tmp_path / "some")).collect()}
     assert found == dict(enumerate(clean))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_parts_of_any_type_are_kept(spark):
+    # Made-up parts: types that the module doesn't know, one of them named like a control string.
+    parts = [("video", None, "v.mp4", 7.5), (None, "and text", None, None), ("turn", None, "t", None), ("x-ray|>", None, "r", 2.0)]
+    frame = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat.PART_TYPE}")
+    row = chat.format_conversations(frame).first()
+    assert row["formatted"] == "<|turn|>user<|body|><|video|>and text<|turn_|><|x_ray__|><|end|>"
+    assert [tuple(a) for a in row["attachments"]] == [("video", "v.mp4", 8), ("turn", "t", 1), ("x-ray|>", "r", 2)]
+
+
+def test_texts_that_share_an_id_keep_what_is_their_own(spark):
+    rows = [(1, STORY), (1, LONG[:400]), (2, STORY), (None, LONG[500:900]), (3, "short"), (3, "short")]
+    found = suffix_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((row["doc_id"] or 0, bytes(row["kept"]).decode()) for row in found)
+    own = [(1, STORY), (1, LONG[:400]), (0, LONG[500:900]), (3, "short"), (3, "short"), (2, "")]
+    later = [(1, ""), (1, LONG[:400]), (0, LONG[500:900]), (3, "short"), (3, "short"), (2, STORY)]
+    # Which text of an id goes by it is decided by a hash.
+    assert kept in (sorted(own), sorted(later))
+
+
+def test_addresses_with_thousands_of_zeros_are_read():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    assert personal_data.strict_spans(text) == [(0, 1, 5006)]
