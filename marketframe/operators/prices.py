@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.operators.columns import filter_assets
+from marketframe.operators.columns import cast_columns, filter_assets, stamp_processed_at
 from marketframe.operators.common import calendar_date, latest_by, run_time
 from marketframe.schemas import ASSET_COLUMNS, DOWNLOAD_COLUMNS
 
@@ -23,9 +23,9 @@ def normalize_prices(
     wide = downloads.select(
         calendar_date(downloads, "Date").alias("market_date"),
         "ingested_at",
-        *[F.col(f"`{c}`").cast("double").alias(t) for t, c in columns.items()],
+        *[F.col(f"`{c}`").alias(t) for t, c in columns.items()],
     )
-    return wide.unpivot(
+    return cast_columns(wide, dict.fromkeys(columns, "double")).unpivot(
         ["market_date", "ingested_at"], list(columns), "asset", "value"
     ).select("market_date", "asset", "value", "ingested_at")
 
@@ -52,9 +52,7 @@ def latest_price_per_key(prices: DataFrame) -> DataFrame:
 
 def clean_prices(downloads: DataFrame, run_ts=None) -> DataFrame:
     """Cleaned prices: one row per (market_date, asset), newest delivery."""
-    return latest_price_per_key(normalize_prices(downloads)).withColumn(
-        "processed_at", run_time(run_ts)
-    )
+    return stamp_processed_at(latest_price_per_key(normalize_prices(downloads)), run_ts)
 
 
 def widen_prices(prices: DataFrame, assets: dict[str, str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_mixed_date, read_instant
+from marketframe.operators.columns import stamp_processed_at
 from marketframe.operators.common import latest_by, run_time
 
 HISTORICAL_MARK = "/forex_historical_data/"
@@ -116,9 +117,8 @@ def clean_rates(snapshots: DataFrame, run_ts=None) -> DataFrame:
     Columns: base_currency, exchange_date, currency, rate, ingested_at,
     processed_at (``run_ts``, one value for all rows).
     """
-    return latest_rate_per_key(
-        normalize_rates(snapshots, keep_file_path=False), with_deliveries=False
-    ).withColumn("processed_at", run_time(run_ts))
+    latest = latest_rate_per_key(normalize_rates(snapshots, keep_file_path=False), with_deliveries=False)
+    return stamp_processed_at(latest, run_ts)
 
 
 def rate_versions(candidates: DataFrame) -> DataFrame:
