@@ -470,8 +470,8 @@ current AS (
 ),
 begun AS (
   SELECT * FROM current
-  QUALIFY row_number() OVER k = 1 OR rate IS DISTINCT FROM lag(rate) OVER k
   WINDOW k AS (PARTITION BY currency, exchange_date ORDER BY ingested_at)
+  QUALIFY row_number() OVER k = 1 OR rate IS DISTINCT FROM lag(rate) OVER k
 )
 SELECT currency, exchange_date, CAST(row_number() OVER k AS INTEGER) AS version, rate,
        ingested_at AS valid_from, lead(ingested_at) OVER k AS valid_to
@@ -479,10 +479,10 @@ FROM begun WINDOW k AS (PARTITION BY currency, exchange_date ORDER BY ingested_a
 """
 
 INGEST_RAW_SQL = """
-SELECT table_name, CAST(timezone('UTC', at) AS DATE) AS ingested_day, count(*) AS rows
+SELECT table_name, CAST(timezone('UTC', arrived) AS DATE) AS ingested_day, count(*) AS "rows"
 FROM (
   SELECT CASE WHEN contains(file_path, '/forex_daily_data/') THEN 'forex_daily_data'
-              ELSE 'forex_historical_data' END AS table_name, TRY_CAST(ingested_at AS TIMESTAMPTZ) AS at
+              ELSE 'forex_historical_data' END AS table_name, TRY_CAST(ingested_at AS TIMESTAMPTZ) AS arrived
   FROM rate_snapshots
   WHERE contains(file_path, '/forex_daily_data/') OR contains(file_path, '/forex_historical_data/')
   UNION ALL SELECT 'macro_finance_monthly_data', ingested_at FROM macro_downloads
