@@ -10,9 +10,11 @@
 
 A band shared by many documents is not compared all with all at first: each is
 compared with a few leaders there.  Those already in one component need no
-further link.  Only documents of different components in one band are then
-compared with each other, so no link between components is missed.  Parity bits
-of the full sets rule out most of these pairs for certain.
+further link.  Documents that still share a band with another component are then
+compared across components, so no link between components is missed.  There, a
+pair is made only if the two share one of their rarest shingles, as every pair
+above the threshold does: a menu or licence in many texts makes no pairs by
+itself.  Parity bits of the full sets rule out most of the rest for certain.
 
 The bands are chosen so that a pair just at the threshold shares none in one of
 100,000 cases.  Documents without words (null, empty, white space) are linked
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.batches import id_lists, text_slices
 from marketframe.llm.components import connected_components
 from marketframe.llm.rows import numbered_rows
-from marketframe.llm.scratch import settle
+from marketframe.llm.scratch import settle, settle_compressed
 from marketframe.llm.shingles import mix, numbers, shingle_sets
 
 MISSED = 1e-5
@@ -44,6 +46,8 @@ DEVIATIONS = 5
 LEADERS = 3
 #: Length of the bit string that bounds from below how much two sets differ.
 PARITY_BITS = 1024
+#: Counters that order shingles by rarity; shingles that share one only seem more frequent.
+RARITY_COUNTERS = 1 << 18
 
 
 def bands_for(percent: int) -> tuple[int, int]:
@@ -163,6 +167,76 @@ def differing_at_least(left: Column, right: Column) -> Column:
     return sum((F.bit_count(left[k].bitwiseXOR(right[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, component, size, shingle, short`` for the rarest shingles of each set.
+
+    All sets are ordered alike, by how often a shingle's counter was hit.  Two
+    sets with c shingles in common share one among the first ``size - c + 1`` of
+    each.  The smallest c that the threshold allows gives the rows of a set; those
+    that suffice where the other set is at least as large are marked ``short``.
+    """
+    context = sets.sparkSession.sparkContext
+    hits = sets.select(F.explode("shingles").alias("shingle")).groupBy(
+        F.col("shingle").bitwiseAND(F.lit(RARITY_COUNTERS - 1)).alias("counter")
+    )
+    counted = hits.count().toArrow()
+    frequency = np.zeros(RARITY_COUNTERS, dtype=np.int64)
+    frequency[counted.column("counter").to_numpy()] = counted.column("count").to_numpy()
+    shared = context.broadcast(frequency)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column("shingles")[row].values.to_numpy()
+                size = len(found)
+                order = np.lexsort((found, shared.value[found & (RARITY_COUNTERS - 1)]))
+                count = size + 1 - -(-percent * size // 100)
+                short = size + 1 - -(-2 * percent * size // (100 + percent))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(count, batch.column("id")[row].as_py())),
+                        pa.array(np.full(count, batch.column("component")[row].as_py())),
+                        pa.array(np.full(count, size)),
+                        pa.array(found[order[:count]]),
+                        pa.array(np.arange(count) < short),
+                    ],
+                    ["id", "component", "size", "shingle", "short"],
+                )
+
+    schema = "id long, component long, size long, shingle long, short boolean"
+    return sets.select("id", "component", "shingles").mapInArrow(run, schema)
+
+
+def _pairs_across(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that may reach the threshold.
+
+    What lies outside a shingle's largest component is compared with everything
+    else there, so a large group of near copies isn't compared with itself.
+    """
+    rare = settle_compressed(_rare_shingles(sets, percent))
+    mixed = (
+        rare.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("shingle", "largest")
+    )
+    placed = settle_compressed(
+        rare.join(mixed, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
+    )
+    smaller, larger = placed.where("short").alias("s"), placed.alias("l")
+    fits = F.expr(
+        "s.shingle = l.shingle AND s.component <> l.component AND (s.size < l.size OR s.size = l.size AND s.id < l.id)"
+    ) & (100 * F.col("s.size") >= percent * F.col("l.size"))
+    found = [
+        smaller.where("outside").join(larger, fits),
+        smaller.where("NOT outside").join(larger.where("outside"), fits),
+    ]
+    ids = [part.select(F.col("s.id").alias("a"), F.col("l.id").alias("b")) for part in found]
+    return ids[0].union(ids[1]).distinct()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per document of ``doc_id, text``.
 
@@ -203,38 +277,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     links = settle(_links(first.select("a", "b"), sets, percent))
     labels = connected_components(links)
 
-    # Bands that still hold more than one component: compare what lies outside
-    # a band's largest component with everything in other components there.
-    placed = settle(
-        shared.select("band", "id")
-        .join(labels, "id", "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
-    )
-    mixed = (
-        placed.groupBy("band", "component")
-        .count()
-        .groupBy("band")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    members = settle(
-        placed.join(mixed, "band")
-        .join(classes.select("id", "bits", "bands"), "id")
-        .join(sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("size"), "parity"), "id")
-        .select("band", "largest", "component", "id", "bits", "bands", "size", "parity")
-    )
-    outside = members.where("component <> largest").select(
-        "band", *[F.col(name).alias(f"{name}_a") for name in members.columns if name not in ("band", "largest")]
+    # Documents of bands that still hold more than one component.
+    placed = shared.select("band", "id").join(labels, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
     )
-    across = (F.col("component") != F.col("component_a")) & (
-        (F.col("component") == F.col("largest")) | (F.col("id") > F.col("id_a"))
+    placed = settle(placed.select("band", "id", "component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = placed.join(mixed.where("low < high"), "band", "left_semi").select("id", "component").distinct()
+    open_sets = settle(sets.withColumnRenamed("doc_id", "id").join(members, "id"))
+    side = lambda name: open_sets.join(bits, "id").select(
+        F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("parity", "bits")],
+        F.size("shingles").alias(f"size_{name}"),
     )
-    both, differ = F.col("size") + F.col("size_a"), differing_at_least(F.col("parity"), F.col("parity_a"))
+    both, differ = F.col("size_a") + F.col("size_b"), differing_at_least(F.col("parity_a"), F.col("parity_b"))
     possible = 100 * (both - differ) >= percent * (both + differ)
-    # Two documents usually share several bands; the first of them makes the pair.
-    first_shared = F.array_intersect("bands", "bands_a")[0] == F.col("band")
-    rest = members.join(outside, "band").where(across & alike("bits", "bits_a") & possible & first_shared)
-    more = settle(_links(rest.select(F.col("id_a").alias("a"), F.col("id").alias("b")), sets, percent))
+    rest = _pairs_across(open_sets, percent).join(side("a"), "a").join(side("b"), "b")
+    more = settle(_links(rest.where(alike("bits_a", "bits_b") & possible).select("a", "b"), sets, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

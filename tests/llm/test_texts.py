@@ -123,10 +123,10 @@ def test_attachments_keep_their_place(spark):
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 256), ("audio", "b.wav", 53)]
 
 
-@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(documents, words, percent):
+def linked_groups(texts, words, percent):
+    """Smallest id reachable over links, from a comparison of all pairs."""
     sets, group = {}, {}
-    for doc_id, text in TEXTS:
+    for doc_id, text in texts:
         found = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(found[k : k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
         group[doc_id] = doc_id
@@ -135,11 +135,39 @@ def test_near_duplicates_match_all_pairs(documents, words, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {key: new if value == old else value for key, value in group.items()}
+    return sets, group
+
+
+@pytest.mark.parametrize("words, percent", [(3, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(documents, words, percent):
+    sets, group = linked_groups(TEXTS, words, percent)
     found = by_id(minhash.near_duplicates(documents, words, percent))
     assert {key: row["component_id"] for key, row in found.items()} == group
     assert {key: row["n_shingles"] for key, row in found.items()} == {key: len(s) for key, s in sets.items()}
 
 
+def menu_texts(own_words):
+    """Made-up texts: one menu of 140 words, then words of their own."""
+    menu = " ".join(f"menu{k}" for k in range(140))
+    return [(n, menu + "".join(f" own{n}-{k}" for k in range(size))) for n, size in enumerate(own_words)]
+
+
+def test_texts_around_a_shared_menu_match_all_pairs(spark):
+    # From nearly all menu to mostly own words, with near copies of some.
+    texts = menu_texts([k % 40 for k in range(120)])
+    texts += [(200 + n, text.replace("menu70 ", "")) for n, text in texts[::3]]
+    found = by_id(minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85))
+    assert {key: row["component_id"] for key, row in found.items()} == linked_groups(texts, 3, 85)[1]
+
+
+def test_a_shared_menu_alone_makes_no_pairs(spark):
+    texts = menu_texts([30] * 300) + [(300, menu_texts([30])[0][1] + " end")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = minhash._full_sets(frame, frame.select("doc_id"), 3).withColumnRenamed("doc_id", "id")
+    pairs = minhash._pairs_across(sets.withColumn("component", F.col("id")), 85)
+    assert [tuple(row) for row in pairs.collect()] == [(0, 300)]
+
+
 def test_parity_bits_never_overstate_a_difference(spark):
     words = [f"w{k}" for k in range(3000)]
     texts = [" ".join(words[:400]), " ".join(words[20:400]), " ".join(words), "w1 w2 w3", "w1 w2 w3"]
