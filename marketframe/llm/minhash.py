@@ -185,23 +185,27 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     shared = context.broadcast(frequency)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = batch.column("shingles")[row].values.to_numpy()
-                size = len(found)
+        for batch in filter(len, batches):
+            lists = batch.column("shingles")
+            sizes = np.diff(lists.offsets.to_numpy())
+            counts = sizes + 1 - -(-percent * sizes // 100)
+            short = sizes + 1 - -(-2 * percent * sizes // (100 + percent))
+            rarest = []
+            for found, count in zip(np.split(lists.flatten().to_numpy(), np.cumsum(sizes)[:-1]), counts):
                 order = np.lexsort((found, shared.value[found & (RARITY_COUNTERS - 1)]))
-                count = size + 1 - -(-percent * size // 100)
-                short = size + 1 - -(-2 * percent * size // (100 + percent))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(count, batch.column("id")[row].as_py())),
-                        pa.array(np.full(count, batch.column("component")[row].as_py())),
-                        pa.array(np.full(count, size)),
-                        pa.array(found[order[:count]]),
-                        pa.array(np.arange(count) < short),
-                    ],
-                    ["id", "component", "size", "shingle", "short"],
-                )
+                rarest.append(found[order[:count]])
+            rows = np.repeat(np.arange(len(sizes)), counts)
+            place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id").take(pa.array(rows)),
+                    batch.column("component").take(pa.array(rows)),
+                    pa.array(sizes[rows], pa.int64()),
+                    pa.array(np.concatenate(rarest)),
+                    pa.array(place < short[rows]),
+                ],
+                ["id", "component", "size", "shingle", "short"],
+            )
 
     schema = "id long, component long, size long, shingle long, short boolean"
     return sets.select("id", "component", "shingles").mapInArrow(run, schema)
