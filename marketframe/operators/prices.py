@@ -204,3 +204,28 @@ def price_gaps(prices: DataFrame, assets: list[str] | None = None) -> DataFrame:
             .otherwise("weekend"),
         )
     )
+
+
+def prices_in_currencies(rates: DataFrame) -> DataFrame:
+    """Gold, oil and the equity index in every currency of a day, and in euros.
+
+    Input: rates per euro with that day's asset prices, gold and oil in dollars.
+    A price is NULL if the asset price or a rate of the day that it needs is
+    missing, NaN or not above zero.  A day's rates, at most one per currency,
+    are handled as one list, so no day is joined with itself.
+    """
+    usable = lambda c: F.when((c > 0) & ~F.isnan(c), c)
+    days = rates.groupBy("exchange_date").agg(
+        *[usable(F.max(c)).alias(f"_{c}") for c in ("gld", "uso", "stoxx50e")],
+        usable(F.max(F.when(F.col("currency") == "USD", F.col("rate")))).alias("_usd"),
+        F.collect_list(F.when(~F.col("currency").eqNullSafe("EUR"), F.struct("currency", "rate"))).alias("quoted"),
+    )
+    euro = F.array(F.struct(F.lit("EUR").alias("currency"), F.lit(1.0).alias("rate")))
+    rate = usable(F.col("quote.rate"))
+    return days.select("*", F.explode(F.concat("quoted", euro)).alias("quote")).select(
+        "exchange_date",
+        "quote.currency",
+        (F.col("_gld") * rate / F.col("_usd")).alias("gld"),
+        (F.col("_uso") * rate / F.col("_usd")).alias("uso"),
+        (F.col("_stoxx50e") * rate).alias("stoxx50e"),
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import parse_mixed_date
 from marketframe.operators import (
     analytics,
+    hindsight,
     ingest,
     prices,
     quality,
@@ -552,3 +553,19 @@ def rate_rejects_by_file_query(spark: SparkSession, folder: str) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"),
         )
     )
+
+
+def backtest_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each rate and of the asset prices on its day, and the rate that followed."""
+    deliveries = prices.normalize_prices(_downloads(spark, folder))
+    return hindsight.backtest_table(candidates(spark, folder), deliveries, latest_rates(spark, folder))
+
+
+def currency_peg_detection_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Currencies whose rate did not move over the last 60 rows, to keep out of correlations."""
+    return analytics.currency_pegs(latest_rates(spark, folder))
+
+
+def asset_prices_in_currency_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold, oil and the equity index priced in every currency on every day."""
+    return prices.prices_in_currencies(asof_prices_for_rates_query(spark, folder))

@@ -490,3 +490,66 @@ FROM (
 )
 GROUP BY ALL
 """
+
+BACKTEST_TABLE_SQL = f"""
+WITH {_LATEST}, {_PRICES},
+rates_by_then AS (
+  SELECT l.currency, l.exchange_date, n.exchange_date AS day, n.rate
+  FROM latest l JOIN normalized n ON n.currency = l.currency AND n.exchange_date <= l.exchange_date
+   AND CAST(timezone('UTC', n.ingested_at) AS DATE) <= l.exchange_date
+  QUALIFY row_number() OVER (PARTITION BY l.currency, l.exchange_date, n.exchange_date
+                             ORDER BY n.ingested_at DESC, n.rate DESC NULLS LAST) = 1
+),
+known AS (
+  SELECT currency, exchange_date, max(day) AS known_rate_date, arg_max(rate, day) AS known_rate
+  FROM rates_by_then WHERE rate IS NOT NULL GROUP BY ALL
+),
+prices_by_then AS (
+  SELECT l.exchange_date, p.asset, p.market_date, p.value
+  FROM (SELECT DISTINCT exchange_date FROM latest) l JOIN long_prices p ON p.market_date <= l.exchange_date
+   AND CAST(timezone('UTC', CAST(p.ingested_at AS TIMESTAMPTZ)) AS DATE) <= l.exchange_date
+  QUALIFY row_number() OVER (PARTITION BY l.exchange_date, p.asset, p.market_date
+                             ORDER BY p.ingested_at DESC, p.value DESC NULLS LAST) = 1
+),
+priced AS (
+  SELECT exchange_date,
+         arg_max(value, market_date) FILTER (asset = 'GLD') AS gld,
+         arg_max(value, market_date) FILTER (asset = 'USO') AS uso,
+         arg_max(value, market_date) FILTER (asset = '^STOXX50E') AS stoxx50e,
+         arg_max(value, market_date) FILTER (asset = '^TNX') AS us_10y_yield
+  FROM prices_by_then WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT l.currency, l.exchange_date, known_rate, known_rate_date, gld, uso, stoxx50e, us_10y_yield,
+       lead(l.exchange_date) OVER w AS next_date, lead(l.rate) OVER w AS next_rate
+FROM latest l LEFT JOIN known USING (currency, exchange_date) LEFT JOIN priced USING (exchange_date)
+WINDOW w AS (PARTITION BY l.currency ORDER BY l.exchange_date)
+"""
+
+CURRENCY_PEG_DETECTION_SQL = f"""
+WITH {_LATEST},
+spans AS (
+  SELECT currency, exchange_date, count(r) OVER w AS window_rates,
+         min(r) OVER w AS lowest_rate, max(r) OVER w AS highest_rate
+  FROM (SELECT *, CASE WHEN rate > 0 AND NOT isnan(rate) THEN rate END AS r FROM latest)
+  WINDOW w AS (PARTITION BY currency ORDER BY exchange_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+)
+SELECT *, CASE WHEN window_rates >= 20 THEN highest_rate <= lowest_rate * (1 + 0.001) END AS pegged FROM spans
+"""
+
+ASSET_PRICES_IN_CURRENCY_SQL = f"""
+WITH asof_rates AS ({ASOF_PRICES_FOR_RATES_SQL}),
+quotes AS (
+  SELECT exchange_date, currency, rate FROM asof_rates WHERE currency <> 'EUR'
+  UNION ALL SELECT DISTINCT exchange_date, 'EUR', 1.0 FROM asof_rates
+),
+days AS (
+  SELECT exchange_date, any_value(gld) AS gld, any_value(uso) AS uso, any_value(stoxx50e) AS stoxx50e,
+         any_value(rate) FILTER (currency = 'USD' AND rate > 0 AND NOT isnan(rate)) AS usd
+  FROM asof_rates GROUP BY ALL
+)
+SELECT exchange_date, currency,
+       CASE WHEN q.rate > 0 AND NOT isnan(q.rate) AND gld > 0 THEN gld * q.rate / usd END AS gld,
+       CASE WHEN q.rate > 0 AND NOT isnan(q.rate) AND uso > 0 THEN uso * q.rate / usd END AS uso,
+       CASE WHEN q.rate > 0 AND NOT isnan(q.rate) AND stoxx50e > 0 THEN stoxx50e * q.rate END AS stoxx50e
+FROM quotes q JOIN days USING (exchange_date)
+"""
