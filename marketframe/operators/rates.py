@@ -365,3 +365,34 @@ def new_currency_first_seen(candidates: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.count(F.lit(1)).alias("documents"),
     )
+
+
+def amounts_in_euros(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders with ``rate_date, rate, amount_eur`` at the last rate known on their day.
+
+    ``orders`` has ``order_date, currency, amount`` and any other columns; every
+    row stays.  Only finite rates above zero count, however old; euros have rate 1.
+    Without a day, currency or rate the three columns are NULL.  Rates are carried
+    to the distinct days and currencies of the orders, so a currency's series is
+    as long as the calendar, however many orders it has.
+    """
+    usable = rates.where("rate > 0 AND rate < double('Infinity')").select(
+        "currency",
+        F.col("exchange_date").alias("order_date"),
+        F.struct(F.col("exchange_date").alias("day"), "rate").alias("_last"),
+    )
+    asked = orders.where("order_date IS NOT NULL AND currency IS NOT NULL").select("currency", "order_date").distinct()
+    series = (
+        usable.unionByName(asked, allowMissingColumns=True).groupBy("currency", "order_date").agg(F.max("_last").alias("_last"))
+    )
+    carried = series.withColumn(
+        "_last", F.last("_last", ignorenulls=True).over(Window.partitionBy("currency").orderBy("order_date"))
+    )
+    euros = (F.col("currency") == "EUR") & F.col("order_date").isNotNull()
+    return (
+        orders.join(carried, ["currency", "order_date"], "left")
+        .withColumn("rate_date", F.when(euros, F.col("order_date")).otherwise(F.col("_last.day")))
+        .withColumn("rate", F.when(euros, 1.0).otherwise(F.col("_last.rate")))
+        .withColumn("amount_eur", F.col("amount") / F.col("rate"))
+        .select(*orders.columns, "rate_date", "rate", "amount_eur")
+    )
