@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketframe.operators import analytics, models
 from marketframe.plans import queries as q
+from marketframe.schemas import PRICE_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +156,21 @@ def test_direction_model_held_out(spark, folder):
     assert 0.0 <= accuracy <= 1.0
 
 
+def test_direction_model_scores_after_observed_loads(spark):
+    rows = [("USD", dt.date(2024, 1, 1) + dt.timedelta(k), 1.0 + (k * 7 % 5) / 10) for k in range(40)]
+    table = spark.createDataFrame(rows, "currency string, exchange_date date, rate double")
+    table = table.withColumns({c: F.lit(None).cast("double") for c in PRICE_COLUMNS})
+    # An observed frame leaves the session with a part that can't be sent to tasks.
+    seen = Observation()
+    table.observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 40
+    out = _pdf(models.next_day_rate_direction(table))
+    assert len(out) == 35 and out["probability_up"].between(0, 1).all()
+    # The rate falls only from the highest of its five levels, which the last changes tell.
+    known = out[out["actual_up"].notna()]
+    assert (known["predicted_up"] == known["actual_up"]).mean() > 0.7
+
+
 def test_clusters_cover_each_currency_once(spark, folder):
     ch = q.rate_changes(spark, folder)
     _, keep = models.return_matrix(ch)
