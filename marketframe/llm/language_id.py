@@ -36,10 +36,8 @@ SAMPLE_ROWS = 1200
 LANDMARKS = 240
 RIDGE = 0.1
 SCORED_TOGETHER = 64
-#: Share of held-out texts in a learned language that may score too low to be
-#: recognised, and about how many are scored to find that limit.
+#: Share of held-out texts in a learned language that may score too low to be recognised.
 KNOWN_MISSED = 0.001
-HELD_OUT_ROWS = 10_000
 
 
 @lru_cache(maxsize=1)
@@ -207,13 +205,10 @@ def lowest_known_score(documents: DataFrame, model: LanguageModel) -> float:
     """The score from which on a text counts as one of the learned languages.
 
     All but ``KNOWN_MISSED`` of the held-out texts whose label was predicted
-    reach it; about ``HELD_OUT_ROWS`` of them are scored.  It is 0 if none is
-    labelled.
+    reach it; every one of them is scored.  It is 0 if none is labelled.
     """
     rows = documents.where(held_out() & F.col("lang").isNotNull())
-    share = min(1.0, HELD_OUT_ROWS / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64(F.lit("scores"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    right = predict(rows.where(draw < share).select("text", "lang"), model).where("lang = lang_pred")
+    right = predict(rows.select("text", "lang"), model).where("lang = lang_pred")
     lowest = right.agg(F.percentile_approx("lang_score", KNOWN_MISSED, 100_000)).first()[0]
     # Sums differ in their last digits with the texts that are scored together.
     return (lowest or 0.0) - 1e-4

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -373,6 +374,18 @@ def test_texts_in_languages_never_learned_are_dropped(spark):
     assert len(kept) - 1 >= 0.99 * rows.where(F.col("text").rlike(r"\p{L}")).count()
 
 
+def test_lowest_known_score_comes_from_all_held_out_texts(spark):
+    # Made-up texts of random letters; the model gives each a score of its own.
+    letters = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), letters.alias("text"), F.lit("en").alias("lang"))
+    weights = np.random.default_rng(5).normal(0, 0.01, (language_id.BUCKETS, 1)).astype(np.float32)
+    model = language_id.LanguageModel(("en",), weights, np.zeros(1, np.float32))
+    texts = [row["text"] for row in rows.where(language_id.held_out()).select("text").collect()]
+    scores = np.sort(np.concatenate([model.predict(texts[k : k + 64])[1] for k in range(0, len(texts), 64)]))
+    wanted = scores[int(np.ceil(language_id.KNOWN_MISSED * len(scores))) - 1]
+    assert abs(language_id.lowest_known_score(rows, model) + 1e-4 - wanted) < 1e-6
+
+
 def test_texts_stay_where_no_language_is_labelled(documents):
     kept = by_id(language_id.drop_unknown_languages(documents.withColumn("lang", F.lit(None).cast("string"))))
     assert set(kept) == {doc_id for doc_id, text in TEXTS if any(map(str.isalpha, text or ""))}
