@@ -6,7 +6,7 @@ one, such as a phone number without its country code; boosted trees score the
 format and surroundings of those proposals, and a threshold per kind, set on
 held-out proposals, selects spans.  The strict spans always stay.
 
-The trees learn without labels from a bounded sample: strict spans with the part
+The trees learn without labels from all documents: strict spans with the part
 removed that the rules insist on are examples.  Counterexamples are proposals whose
 format rules personal data out, such as dates and amounts; other proposals may
 well be personal data, so nothing is learned from them.
@@ -18,6 +18,7 @@ Repeated rows get equal results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -31,9 +32,6 @@ from marketframe.llm.batches import text_slices
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  #: start, place of the kind in KINDS, end
 
-#: About so many documents are sampled, and at most so many proposals of each.
-SAMPLE_DOCUMENTS = 4000
-SAMPLE_PROPOSALS = 20
 #: Share of right selections that a threshold must reach on held-out proposals.
 PRECISION = 0.99
 
@@ -193,11 +191,12 @@ class BoostedTrees:
     rate: float = 0.3
     trees: list[tuple] = field(default_factory=list)
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
+    def fit(self, rows: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> BoostedTrees:
+        """Learn from different rows; ``counts`` tells how often each was found."""
         score = np.zeros(len(rows))
         for _ in range(self.rounds):
             chance = 1 / (1 + np.exp(-score))
-            slope, bend = labels - chance, chance * (1 - chance)
+            slope, bend = counts * (labels - chance), counts * chance * (1 - chance)
             feature, cut = self._split(rows, slope, bend)
             sides = []
             for side in (rows[:, feature] <= cut, rows[:, feature] > cut):
@@ -263,7 +262,7 @@ def _examples(text: str) -> Iterator[tuple[list[float], bool]]:
     rules no longer find them.
     """
     strict = strict_spans(text)
-    for start, kind, end in strict[:SAMPLE_PROPOSALS]:
+    for start, kind, end in strict:
         value = text[start:end]
         if kind == 0:
             local, host = value.split("@")
@@ -280,51 +279,59 @@ def _examples(text: str) -> Iterator[tuple[list[float], bool]]:
         for span in proposals(changed, []):
             if span[1] == kind and not ruled_out(changed, span):
                 yield span_features(changed, span), True
-    for span in [span for span in proposals(text, strict) if ruled_out(text, span)][:SAMPLE_PROPOSALS]:
-        yield span_features(text, span), False
+    for span in proposals(text, strict):
+        if ruled_out(text, span):
+            yield span_features(text, span), False
 
 
 def fit(documents: DataFrame) -> SpanSelector:
-    """Learn from about ``SAMPLE_DOCUMENTS`` documents, drawn by a hash of their ids."""
+    """Learn from the examples in all documents.
+
+    Spark counts equal examples.  The trees and thresholds are set on the different
+    ones with their counts, which a few short numbers each keep few.
+    """
     # A quarter of the texts sets the thresholds; copies of a text go to one side.
     held_out = F.pmod(F.xxhash64(F.lit("held"), "text"), F.lit(4)) == 0
-    source = documents.select("doc_id", F.col("text").cast("string")).withColumn("held", held_out)
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, source.count()))
-    draw = F.pmod(F.xxhash64(F.lit("spans"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    source = documents.select(F.col("text").cast("string")).where("text is not null").withColumn("held", held_out)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = zip(part.column("text").to_pylist(), part.column("held").to_pylist())
-            found = [(*example, held) for text, held in rows for example in _examples(text or "")]
+            found = Counter((tuple(row), label, held) for text, held in rows for row, label in _examples(text))
             yield pa.RecordBatch.from_pydict(
                 {
                     "features": pa.array([row for row, _, _ in found], pa.list_(pa.float64())),
                     "label": pa.array([label for _, label, _ in found], pa.bool_()),
                     "held": pa.array([held for _, _, held in found], pa.bool_()),
+                    "n": pa.array(found.values(), pa.int64()),
                 }
             )
 
-    rows = source.where(draw < share).mapInArrow(run, "features array<double>, label boolean, held boolean").collect()
-    examples = sorted((tuple(row["features"]), row["label"], row["held"]) for row in rows)
-    labels = np.array([label for _, label, _ in examples], dtype=float)
+    examples = source.mapInArrow(run, "features array<double>, label boolean, held boolean, n long")
+    rows = examples.groupBy("features", "label", "held").agg(F.sum("n").alias("n")).collect()
+    rows = sorted((tuple(row["features"]), row["label"], row["held"], row["n"]) for row in rows)
+    labels = np.array([label for _, label, _, _ in rows], dtype=float)
     if not labels.any():
         return SpanSelector(None, (1.0,) * len(KINDS))
-    values = np.array([features for features, _, _ in examples])
-    held = np.array([held for _, _, held in examples])
-    if held.all() or not held.any():
-        # Too few texts for two sides: every fourth example is held out.
-        held = np.arange(len(values)) % 4 == 0
-    trees = BoostedTrees().fit(values[~held], labels[~held])
-    return SpanSelector(trees, _thresholds(trees.probability(values[held]), values[held, 0], labels[held]))
-
-
-def _thresholds(scores: np.ndarray, kinds: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    values = np.array([features for features, _, _, _ in rows])
+    held = np.array([held for _, _, held, _ in rows])
+    counts = np.array([n for _, _, _, n in rows], dtype=float)
+    # Too few texts for two sides: all examples serve both purposes.
+    learned, held = (held | True, held | True) if held.all() or not held.any() else (~held, held)
+    trees = BoostedTrees().fit(values[learned], labels[learned], counts[learned])
+    return SpanSelector(
+        trees, _thresholds(trees.probability(values[held]), values[held, 0], labels[held], counts[held])
+    )
+
+
+def _thresholds(scores: np.ndarray, kinds: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
     """Per kind, the lowest score from which on selections are right often enough."""
     found = []
     for kind in range(len(KINDS)):
-        own = np.argsort(-scores[kinds == kind], kind="stable")
-        ranked, right = scores[kinds == kind][own], labels[kinds == kind][own]
-        precision = np.cumsum(right) / np.arange(1, len(right) + 1)
+        own = np.flatnonzero(kinds == kind)
+        own = own[np.argsort(-scores[own], kind="stable")]
+        ranked = scores[own]
+        precision = np.cumsum(labels[own] * counts[own]) / np.cumsum(counts[own])
         # Equal scores are selected together, so only the last of them counts.
         last = np.append(ranked[1:] < ranked[:-1], True)[: len(ranked)]
         good = np.flatnonzero((precision >= PRECISION) & last)

@@ -224,6 +224,15 @@ def test_trees_learn_numbers_without_country_code(spark):
     assert selector.select("or pay 17 2000 31 5") == []
 
 
+def test_trees_learn_from_all_of_a_long_text(spark):
+    # Made-up addresses, followed by phone numbers, dates and amounts.
+    many = " ".join(f"n{k}@mail.example.com" for k in range(30))
+    rows = [(k, f"{many} call +1 ({200 + k}) 555-{1000 + k} now or pay {k} 2000 31 {k % 12}") for k in range(100)]
+    selector = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "please call (321) 555-7777 now"
+    assert [text[a:b] for a, _, b in selector.select(text)] == ["(321) 555-7777"]
+
+
 def test_numbers_without_country_code_are_no_counterexamples(spark):
     # Made-up phone numbers, most of them without a country code, dates and amounts.
     rows = [(k, f"call +1 ({200 + k}) 555-{1000 + k} now, paid 2019-04-{10 + k % 20}") for k in range(100)]
