@@ -111,3 +111,11 @@ def test_daily_load_adds_only_new_files(spark, scratch_dir):
     assert raw.count() == 6
     assert raw.where(F.col("processed_at").isNotNull()).count() == 0
     assert raw.select("file_path").distinct().count() == 3
+
+
+def test_rows_of_one_load_are_read_by_many_tasks(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.append(spark.range(400).repartition(4).withColumn("processed_at", F.lit(None).cast("timestamp")), "bronze.t", "a")
+    rows = store.read_raw("bronze.t")
+    assert rows.where("processed_at is null").count() == 400
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
