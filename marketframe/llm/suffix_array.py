@@ -1,86 +1,45 @@
-"""Suffix arrays by linear grouping, after Baier's algorithm.
+"""Suffix arrays by prefix doubling, on whole arrays at a time.
 
-Suffixes are first grouped by their longest Lyndon prefix.  Groups are taken
-from the largest down; each member points to the nearest suffix before it that
-lies in a smaller group, and a group that is pointed to is split by how often.
-The pointers then give the order inside every group in one pass from the
-smallest suffix on, without renaming or recursion.
+Suffixes are first sorted by their first bytes.  Where that leaves several
+equal, each is ranked by the rank of the suffix that follows its known part,
+which doubles the part known in every round.  Suffixes that have found their
+place are not looked at again.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
-
 import numpy as np
 
+#: Bytes in the first key: nine bits each, as a text's end sorts before every byte.
+FIRST, BITS = 7, np.int64(9)
+
 
 def suffix_array(data: bytes) -> np.ndarray:
     """Start positions of all suffixes of ``data`` in sorted order."""
-    size = len(data) + 1  # an end mark below every byte closes the text
-    values = np.append(np.frombuffer(data, dtype=np.uint8).astype(np.int16) + 1, 0)
-    by_group = np.argsort(values, kind="stable")
-    starts = np.searchsorted(values[by_group], values)
-    counts = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(counts, starts, 1)
-    group, before = _groups(by_group.tolist(), starts.tolist(), counts.tolist())
-    return np.array(_order(group, before)[1:], dtype=np.int64)
-
-
-def _groups(order: list[int], group: list[int], size: list[int]) -> tuple[list[int], list[int]]:
-    """Final group of each suffix, by its first place, and the pointers to smaller ones.
-
-    ``order`` holds the suffixes by group, ``size`` each group's members at its
-    first place.
-    """
-    place = [0] * len(order)
-    for index, suffix in enumerate(order):
-        place[suffix] = index
-    before = [-1] * len(order)
-    end = len(order)
-    while end:
-        start = group[order[end - 1]]
-        pointed: dict[int, int] = {}
-        for suffix in sorted(order[start:end]) if end - start > 1 else order[start:end]:
-            near = suffix - 1
-            while near >= 0 and group[near] >= start:
-                near = before[near]
-            before[suffix] = near
-            if near >= 0:
-                pointed[near] = pointed.get(near, 0) + 1
-        # Those pointed to most often come last within their old group.
-        ranked = sorted(pointed, key=pointed.__getitem__, reverse=True)
-        for _, same in groupby(ranked, key=pointed.__getitem__):
-            moved = list(same)
-            for suffix in moved:
-                old = group[suffix]
-                size[old] -= 1
-                last = old + size[old]
-                other, at = order[last], place[suffix]
-                order[at], order[last] = other, suffix
-                place[other], place[suffix] = at, last
-            new = [group[suffix] + size[group[suffix]] for suffix in moved]
-            for suffix, first in zip(moved, new):
-                group[suffix] = first
-            for first in new:
-                size[first] += 1
-        end = start
-    return group, before
-
-
-def _order(group: list[int], before: list[int]) -> list[int]:
-    """Sorted suffixes: each one places the chain of larger ones that ends before it."""
-    total = len(group)
-    free = list(range(total))
-    result = [0] * total
-    placed = bytearray(total)
-    result[0] = total - 1
-    placed[total - 1] = 1
-    for index in range(total):
-        suffix = result[index] - 1
-        while suffix >= 0 and not placed[suffix]:
-            first = group[suffix]
-            result[free[first]] = suffix
-            free[first] += 1
-            placed[suffix] = 1
-            suffix = before[suffix]
-    return result
+    size = len(data)
+    values = np.zeros(size + FIRST, dtype=np.int64)
+    values[:size] = np.frombuffer(data, dtype=np.uint8)
+    values[:size] += 1
+    key = np.zeros(size, dtype=np.int64)
+    for ahead in range(FIRST):
+        key = (key << BITS) | values[ahead : ahead + size]
+    order = np.argsort(key)
+    slots, suffixes, key = np.arange(size), order, key[order]
+    rank = np.zeros(size, dtype=np.int64)
+    known = FIRST
+    while len(slots):
+        # The rank of equal suffixes is the first place that they take up together.
+        new = np.ones(len(slots) + 1, dtype=bool)
+        new[1:-1] = key[1:] != key[:-1]
+        rank[suffixes] = slots[new[:-1]][np.cumsum(new[:-1]) - 1]
+        open_ = ~(new[:-1] & new[1:])
+        slots, suffixes = slots[open_], suffixes[open_]
+        after = suffixes + known
+        inside = after < size
+        key = rank[suffixes] * (size + 1)
+        key[inside] += rank[after[inside]] + 1
+        by_key = np.argsort(key)
+        suffixes, key = suffixes[by_key], key[by_key]
+        order[slots] = suffixes
+        known *= 2
+    return order

@@ -22,7 +22,6 @@ each other: they don't remove each other's bytes.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -246,88 +245,101 @@ _CONTEXT = pa.schema(
 )
 
 
-def repeated_runs(contexts: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """``doc, start, stop`` of runs that also occur under a smaller id.
+def repeated_runs(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+    """``doc_id, start, stop`` of runs that also occur under a smaller id.
 
-    Takes ``doc, start, bytes``; equal runs are neighbours in the suffix array
-    of all the bytes.
+    Takes the id, place and size of each context and the bytes of all, one after
+    the other; equal runs are neighbours in the suffix array of these bytes.
     """
-    data = b"".join(content for _, _, content in contexts)
     if len(data) < LENGTH:
-        return
-    sizes = np.array([len(content) for _, _, content in contexts])
-    docs = np.repeat([doc for doc, _, _ in contexts], sizes)
-    begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return _run_batch([[], [], []])
+    docs = np.repeat(doc, size)
+    begins = np.repeat(np.cumsum(size) - size, size)
     offsets = np.arange(len(data)) - begins
-    whole = offsets + LENGTH <= np.repeat(sizes, sizes)
-    order = suffix_array(data)
+    whole = offsets + LENGTH <= np.repeat(size, size)
+    order = suffix_array(data.tobytes())
     order = order[whole[order]]
     if not len(order):
-        return
-    runs = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), LENGTH)
+        return _run_batch([[], [], []])
+    runs = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     new = np.ones(len(order), dtype=bool)
     for at in range(1, len(order), 1 << 16):
         part = order[at - 1 : at + (1 << 16)]
         new[at : at + len(part) - 1] = (runs[part[1:]] != runs[part[:-1]]).any(axis=1)
     first = np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     hit = np.sort(order[docs[order] > first])
-    place = np.repeat([start for _, start, _ in contexts], sizes) + offsets
+    place = np.repeat(start, size) + offsets
     # Consecutive hits in one context are one run.
     heads = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (begins[hit][1:] != begins[hit][:-1]))[: len(hit)])
     tails = np.append(heads[1:], len(hit))[: len(heads)] - 1
-    for head, tail in zip(hit[heads], hit[tails]):
-        yield int(docs[head]), int(place[head]), int(place[tail]) + LENGTH
+    return _run_batch([docs[hit[heads]], place[hit[heads]], place[hit[tails]] + LENGTH])
+
+
+def _occurs_twice(gram: np.ndarray, data: np.ndarray, start: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Whether the half reach of bytes from ``start`` on, if ``inside``, comes again with the same gram."""
+    found = np.zeros(len(gram), dtype=bool)
+    if inside.any():
+        parts = data[start[inside][:, None] + np.arange(REACH // 2)].view(np.uint64)
+        key = mix(gram[inside].astype(np.uint64))
+        for column in parts.T:
+            key = mix(key + column)
+        _, slot, count = np.unique(key, return_inverse=True, return_counts=True)
+        found[inside] = count[slot] > 1
+    return found
 
 
-def _alike(group: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, bytes]]:
-    """Contexts of one gram that may share a run with another.
+def _runs_among(contexts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs shared by contexts of one gram, for whole grams in order.
 
-    A run reaches at least half of ``REACH`` beyond the gram on one side, so
-    those bytes must occur in two contexts.
+    A run reaches at least half of ``REACH`` beyond the gram on one side, so only
+    contexts that have those bytes in common with another are sorted.
     """
-    half = REACH // 2
-    sides = [
-        (content[at - half : at] if at >= half else None, content[at + GRAM : at + GRAM + half])
-        for _, _, at, content in group
-    ]
-    left, right = Counter(side[0] for side in sides), Counter(side[1] for side in sides)
-    return [
-        (doc, start, content)
-        for (doc, start, _, content), (before, after) in zip(group, sides)
-        if (before is not None and left[before] > 1) or (len(after) == half and right[after] > 1)
-    ]
+    gram, doc, start, at = (contexts.column(k).to_numpy().astype(np.int64) for k in ("gram", "doc_id", "start", "at"))
+    content = contexts.column("bytes").cast(pa.large_binary())
+    edges = np.frombuffer(content.buffers()[1], dtype=np.int64)[content.offset : content.offset + len(content) + 1]
+    data = np.frombuffer(content.buffers()[2], dtype=np.uint8)
+    half, begin, size = REACH // 2, edges[:-1], np.diff(edges)
+    before = _occurs_twice(gram, data, begin + at - half, at >= half)
+    after = _occurs_twice(gram, data, begin + at + GRAM, at + GRAM + half <= size)
+    alike = np.flatnonzero(before | after)
+    if not len(alike):
+        return
+    # A block ends with the gram that fills it.
+    filled = np.cumsum(size[alike]) // BLOCK_BYTES
+    heads = np.flatnonzero(_new(gram[alike]))
+    blocks = heads[_new(filled[heads])]
+    for rows in np.split(alike, blocks[1:]):
+        sizes = size[rows]
+        places = np.arange(sizes.sum()) + np.repeat(begin[rows] - (np.cumsum(sizes) - sizes), sizes)
+        yield repeated_runs(doc[rows], start[rows], sizes, data[places])
 
 
 def _runs_by_suffix_array(contexts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[tuple[int, int, bytes]] = []
-        group: list[tuple[int, int, int, bytes]] = []
-        size, last = 0, None
+        held = None
         for batch in batches:
-            found: list[tuple[int, int, int]] = []
-            for gram, *context in zip(*(column.to_pylist() for column in batch.columns)):
-                if gram != last:
-                    chosen = _alike(group)
-                    block += chosen
-                    size += sum(len(content) for _, _, content in chosen)
-                    group, last = [], gram
-                    if size >= BLOCK_BYTES:
-                        found += repeated_runs(block)
-                        block, size = [], 0
-                group.append(tuple(context))
-            yield _run_batch(found)
-        yield _run_batch(list(repeated_runs(block + _alike(group))))
+            if not batch.num_rows:
+                continue
+            held = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            gram = held.column("gram").to_numpy()
+            # The last gram may go on in the next batch.
+            cut = int(np.searchsorted(gram, gram[-1]))
+            if cut:
+                yield from _runs_among(held.slice(0, cut))
+                held = held.slice(cut)
+        if held is not None:
+            yield from _runs_among(held)
 
     few = contexts.where("not many").select("gram", "doc_id", "start", "at", "bytes")
     ordered = few.repartition("gram").sortWithinPartitions("gram")
     return ordered.mapInArrow(run, "doc_id long, start int, stop int")
 
 
-def _run_batch(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*found)) or [(), (), ()]
+def _run_batch(columns: list) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int32(), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(column), kind) for column, kind in zip(columns, kinds)], ["doc_id", "start", "stop"]
+        [pa.array(np.asarray(column, dtype=np.int64)).cast(kind) for column, kind in zip(columns, kinds)],
+        ["doc_id", "start", "stop"],
     )
 
 

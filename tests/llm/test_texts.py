@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,6 +275,23 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_dedup.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda k: text[k:])
 
 
+def test_many_contexts_are_searched_by_blocks_of_whole_grams():
+    # Made up: every gram is read with 40 contexts, half of which share one side of it.
+    draw = random.Random(5)
+    word = lambda size: bytes(draw.randrange(97, 123) for _ in range(size))
+    reach, rows = suffix_dedup.REACH, []
+    for gram in range(60):
+        middle, side = word(suffix_dedup.GRAM), word(reach)
+        rows += [(gram, doc, 7 * doc, reach, word(reach - 1) + bytes([128 + doc]) + middle + (side if doc % 2 else word(reach))) for doc in range(40)]
+    names = ["gram", "doc_id", "start", "at", "bytes"]
+    batch = pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+    found = list(suffix_dedup._runs_among(batch.slice(40)))
+    assert len(found) > 1
+    # All but the smallest document of each gram lose the shared side with its gram.
+    runs = sorted((r["doc_id"], r["start"], r["stop"]) for part in found for r in part.to_pylist())
+    assert runs == sorted((doc, 7 * doc + reach, 7 * doc + 82) for _ in range(59) for doc in range(3, 40, 2))
+
+
 def test_shared_word_beginnings_give_the_best_cut():
     scores = {"▁": -3.0, "▁ab": -4.0, "a": -2.0, "b": -2.5, "bc": -1.0, "c": -2.0, "abc": -3.5}
     counter = token_counts.UnigramCounter(scores)
