@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketframe.llm.scratch import settle_compressed
@@ -218,7 +218,7 @@ def fit(ruled: DataFrame) -> AddressModel | None:
     Different addresses count once each, however often they were crawled, and a
     hash tells which of them set the limit, so every run gives the same model.
     """
-    held = F.pmod(F.xxhash64(F.lit("limit"), "address"), F.lit(HELD_OUT)) == 0
+    held = F.pmod(F.xxhash64(F.lit("limit"), "address"), F.lit(1 << 20)) < (1 << 20) // HELD_OUT
     addresses = settle_compressed(
         ruled.where(F.col("verdict").isNotNull())
         .select("verdict", F.concat("host", "path").alias("address"))
@@ -234,15 +234,18 @@ def fit(ruled: DataFrame) -> AddressModel | None:
     model = AddressModel.learn(addresses.where(~F.col("held") | both))
     scored = _with_scores(addresses.where(F.col("held") | both).select("verdict", "address"), "address", model)
     # One row per step of the scores, which the model bounds.
-    steps = scored.groupBy("verdict", F.floor(F.col("address_score") / SCORE_STEP).alias("step")).count().orderBy("step").collect()
-
-    def step_at(verdict: str, share: float) -> int:
-        found = [(row["step"], row["count"]) for row in steps if row["verdict"] == verdict]
-        passed = np.cumsum([count for _, count in found])
-        return found[min(int(np.searchsorted(passed, share * passed[-1])), len(found) - 1)][0]
-
-    highest = (step_at(ALLOW, 1 - ACCEPTED_LOST) + 1) * SCORE_STEP
-    lowest = step_at(BLOCK, ACCEPTED_LOST) * SCORE_STEP
+    score = F.col("address_score")
+    steps = scored.groupBy("verdict", F.floor(score / SCORE_STEP).alias("step")).agg(
+        F.count("*").alias("n"), F.min(score).alias("low"), F.max(score).alias("high")
+    ).orderBy("step").collect()
+
+    def step_at(verdict: str, share: float, whole: np.ufunc) -> Row:
+        found = [row for row in steps if row["verdict"] == verdict]
+        passed = np.cumsum([row["n"] for row in found])
+        return found[int(np.searchsorted(passed, whole(share * (passed[-1] - 1)), side="right"))]
+
+    highest = step_at(ALLOW, 1 - ACCEPTED_LOST, np.ceil)["high"]
+    lowest = step_at(BLOCK, ACCEPTED_LOST, np.floor)["low"]
     return AddressModel(model.counts, float(max(highest, (highest + lowest) / 2)))
 
 
