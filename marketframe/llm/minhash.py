@@ -12,9 +12,10 @@ A band shared by many documents is not compared all with all at first: each is
 compared with a few leaders there.  Those already in one component need no
 further link.  Documents that still share a band with another component are then
 compared across components, so no link between components is missed.  There, a
-pair is made only if the two share one of their rarest shingles, as every pair
-above the threshold does: a menu or licence in many texts makes no pairs by
-itself.  Parity bits of the full sets rule out most of the rest for certain.
+pair is made only if the two differ from a leader of the band in something alike,
+among their rarest differences, as every missing link does: neither a menu or
+licence in many texts nor many loose copies of one text make pairs by themselves.
+Parity bits of the full sets rule out most of the rest for certain.
 
 The bands are chosen so that a pair just at the threshold shares none in one of
 100,000 cases.  Documents without words (null, empty, white space) are linked
@@ -167,18 +168,27 @@ def differing_at_least(left: Column, right: Column) -> Column:
     return sum((F.bit_count(left[k].bitwiseXOR(right[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``id, component, size, shingle, short`` for the rarest shingles of each set.
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id, component, leader, size, shingles``: what is in one of a document's and its leader's sets only."""
+    own = sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("own"))
+    other = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other"))
+    apart = F.concat(F.array_except("own", "other"), F.array_except("other", "own"))
+    both = members.join(own, "id").join(other, "leader")
+    return both.select("id", "component", "leader", F.size("own").alias("size"), apart.alias("shingles"))
 
-    All sets are ordered alike, by how often a shingle's counter was hit.  Two
-    sets with c shingles in common share one among the first ``size - c + 1`` of
-    each.  The smallest c that the threshold allows gives the rows of a set; those
-    that suffice where the other set is at least as large are marked ``short``.
+
+def _rare_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """``id, component, leader, size, apart, shingle, place, short`` for each document's rarest differences.
+
+    ``apart`` counts its differences from the leader.  All are ordered alike, by how
+    often a counter of leader and shingle was hit.  Two documents that differ in at
+    most ``most`` shingles and have ``apart`` and no fewer differences share all but
+    half of ``most`` of the former, so one of the first ``most / 2 + 1`` (marked
+    ``short``); the other has it among its first ``most + 1``.
     """
-    context = sets.sparkSession.sparkContext
-    hits = sets.select(F.explode("shingles").alias("shingle")).groupBy(
-        F.col("shingle").bitwiseAND(F.lit(RARITY_COUNTERS - 1)).alias("counter")
-    )
+    context = differences.sparkSession.sparkContext
+    counter = F.xxhash64("leader", "shingle").bitwiseAND(F.lit(RARITY_COUNTERS - 1)).alias("counter")
+    hits = differences.select("leader", F.explode("shingles").alias("shingle")).groupBy(counter)
     counted = hits.count().toArrow()
     frequency = np.zeros(RARITY_COUNTERS, dtype=np.int64)
     frequency[counted.column("counter").to_numpy()] = counted.column("count").to_numpy()
@@ -186,58 +196,74 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            lists = batch.column("shingles")
-            sizes = np.diff(lists.offsets.to_numpy())
-            counts = sizes + 1 - -(-percent * sizes // 100)
-            short = sizes + 1 - -(-2 * percent * sizes // (100 + percent))
+            lists, counters = batch.column("shingles"), batch.column("counters").flatten().to_numpy()
+            apart = np.diff(lists.offsets.to_numpy())
+            sizes = batch.column("size").to_numpy().astype(np.int64)
+            most = (100 - percent) * (sizes + 100 * sizes // percent) // (100 + percent)
+            counts = np.minimum(apart, most + 1)
+            ends = np.cumsum(apart)[:-1]
             rarest = []
-            for found, count in zip(np.split(lists.flatten().to_numpy(), np.cumsum(sizes)[:-1]), counts):
-                order = np.lexsort((found, shared.value[found & (RARITY_COUNTERS - 1)]))
-                rarest.append(found[order[:count]])
+            for found, hit, count in zip(np.split(lists.flatten().to_numpy(), ends), np.split(counters, ends), counts):
+                rarest.append(found[np.lexsort((found, shared.value[hit]))[:count]])
             rows = np.repeat(np.arange(len(sizes)), counts)
             place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            taken = [batch.column(name).take(pa.array(rows)) for name in ("id", "component", "leader")]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id").take(pa.array(rows)),
-                    batch.column("component").take(pa.array(rows)),
+                    *taken,
                     pa.array(sizes[rows], pa.int64()),
+                    pa.array(apart[rows], pa.int64()),
                     pa.array(np.concatenate(rarest)),
-                    pa.array(place < short[rows]),
+                    pa.array(place, pa.int64()),
+                    pa.array(place <= most[rows] // 2),
                 ],
-                ["id", "component", "size", "shingle", "short"],
+                ["id", "component", "leader", "size", "apart", "shingle", "place", "short"],
             )
 
-    schema = "id long, component long, size long, shingle long, short boolean"
-    return sets.select("id", "component", "shingles").mapInArrow(run, schema)
+    hashed = F.transform("shingles", lambda shingle: F.xxhash64("leader", shingle).bitwiseAND(F.lit(RARITY_COUNTERS - 1)))
+    schema = "id long, component long, leader long, size long, apart long, shingle long, place long, short boolean"
+    return differences.withColumn("counters", hashed).mapInArrow(run, schema)
 
 
 def _pairs_across(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of different components that may reach the threshold.
 
-    What lies outside a shingle's largest component is compared with everything
-    else there, so a large group of near copies isn't compared with itself.
+    ``sets`` holds differences from a ``leader`` with whom each document was compared
+    before; full sets, without that column, are differences from an empty one.  Two
+    documents that differ from the leader in nothing alike are as far from each other
+    as both are from it together.  If that is near enough, both are linked with the
+    leader already; so only documents that share a difference are paired.  What lies
+    outside the largest component there is compared with everything else.
     """
-    rare = settle_compressed(_rare_shingles(sets, percent))
+    if "leader" not in sets.columns:
+        sets = sets.select("id", "component", F.lit(-1).cast("long").alias("leader"), F.size("shingles").alias("size"), "shingles")
+    rare = settle_compressed(_rare_differences(sets, percent))
+    keys = ["leader", "shingle"]
     mixed = (
-        rare.groupBy("shingle", "component")
+        rare.groupBy(*keys, "component")
         .count()
-        .groupBy("shingle")
+        .groupBy(*keys)
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("shingle", "largest")
+        .drop("n")
     )
     placed = settle_compressed(
-        rare.join(mixed, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
+        rare.join(mixed, keys).withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
     )
     smaller, larger = placed.where("short").alias("s"), placed.alias("l")
     fits = F.expr(
-        "s.shingle = l.shingle AND s.component <> l.component AND (s.size < l.size OR s.size = l.size AND s.id < l.id)"
-    ) & (100 * F.col("s.size") >= percent * F.col("l.size"))
+        "s.leader = l.leader AND s.shingle = l.shingle AND s.component <> l.component"
+        " AND (s.apart < l.apart OR s.apart = l.apart AND s.id < l.id)"
+    )
+    # The rarest shared difference has as many others behind it as the two must share besides.
+    most = (100 - percent) / (100 + percent) * (F.col("s.size") + F.col("l.size")) + 1e-6
+    more = F.col("l.apart") - F.col("s.apart")
+    fits &= (2 * F.col("s.place") <= most - more) & (2 * F.col("l.place") <= most + more)
     found = [
         smaller.where("outside").join(larger, fits),
         smaller.where("NOT outside").join(larger.where("outside"), fits),
     ]
-    ids = [part.select(F.col("s.id").alias("a"), F.col("l.id").alias("b")) for part in found]
+    ids = [part.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")) for part in found]
     return ids[0].union(ids[1]).distinct()
 
 
@@ -281,21 +307,29 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     links = settle(_links(first.select("a", "b"), sets, percent))
     labels = connected_components(links)
 
-    # Documents of bands that still hold more than one component.
-    placed = shared.select("band", "id").join(labels, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    # Documents of bands that still hold more than one component, with the band's best linked leader.
+    placed = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = settle(placed.select("band", "id", "component", "leaders"))
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.first("leaders").alias("leaders")
+    )
+    degrees = links.select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").count()
+    best = (
+        mixed.where("low < high")
+        .select("band", F.explode("leaders").alias("leader"))
+        .join(degrees, "leader", "left")
+        .groupBy("band")
+        .agg(F.max_by("leader", F.struct(F.coalesce("count", F.lit(0)), "leader")).alias("leader"))
     )
-    placed = settle(placed.select("band", "id", "component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = placed.join(mixed.where("low < high"), "band", "left_semi").select("id", "component").distinct()
-    open_sets = settle(sets.withColumnRenamed("doc_id", "id").join(members, "id"))
-    side = lambda name: open_sets.join(bits, "id").select(
+    members = settle(placed.join(best, "band").where("id <> leader").select("id", "component", "leader").distinct())
+    side = lambda name: sets.withColumnRenamed("doc_id", "id").join(bits, "id").select(
         F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("parity", "bits")],
         F.size("shingles").alias(f"size_{name}"),
     )
     both, differ = F.col("size_a") + F.col("size_b"), differing_at_least(F.col("parity_a"), F.col("parity_b"))
     possible = 100 * (both - differ) >= percent * (both + differ)
-    rest = _pairs_across(open_sets, percent).join(side("a"), "a").join(side("b"), "b")
+    apart = settle_compressed(_differences(members, sets))
+    rest = _pairs_across(apart, percent).join(side("a"), "a").join(side("b"), "b")
     more = settle(_links(rest.where(alike("bits_a", "bits_b") & possible).select("a", "b"), sets, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more))

@@ -171,6 +171,26 @@ def test_a_shared_menu_alone_makes_no_pairs(spark):
     assert [tuple(row) for row in pairs.collect()] == [(0, 300)]
 
 
+def test_loose_copies_of_one_text_are_not_paired_all_with_all(spark, monkeypatch):
+    # Made-up text in copies with one to eight words exchanged; many are too far apart to be linked.
+    words = [f"w{k}" for k in range(150)]
+    texts = [(0, " ".join(words))]
+    for n in range(1, 241):
+        places = {(n * 37 + turn * 19) % 150 for turn in range(1 + n % 8)}
+        texts.append((n, " ".join(f"new{n}-{k}" if k in places else word for k, word in enumerate(words))))
+    made, pairs_across = [], minhash._pairs_across
+
+    def counted(*given):
+        pairs = pairs_across(*given)
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(minhash, "_pairs_across", counted)
+    found = by_id(minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85))
+    assert {key: row["component_id"] for key, row in found.items()} == linked_groups(texts, 3, 85)[1]
+    assert made and made[0] < 4 * len(texts)
+
+
 def test_parity_bits_never_overstate_a_difference(spark):
     words = [f"w{k}" for k in range(3000)]
     texts = [" ".join(words[:400]), " ".join(words[20:400]), " ".join(words), "w1 w2 w3", "w1 w2 w3"]
