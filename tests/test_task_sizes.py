@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from marketframe.operators import rates
+from marketframe.sources.files import land_json
 from marketframe.sources.tables import TableStore
 
 
@@ -25,3 +28,13 @@ def test_rows_of_a_load_are_counted_without_the_others(spark, scratch_dir, monke
         store.append(spark.range(size), "raw.numbers", f"load{size}")
     monkeypatch.setattr(store, "read", None)
     assert [store.load_rows("raw.numbers", f"load{size}") for size in (1, 2, 3, 4)] == [1, 2, 3, 0]
+
+
+def test_documents_of_a_day_are_landed_in_one_file(spark, scratch_dir):
+    documents = spark.range(200).repartition(4).select("id", (F.col("id") % 20).alias("day"))
+    path = os.path.join(scratch_dir, "documents")
+    land_json(documents, path, ["day"])
+    landed = spark.read.schema("id long, day long").json(path)
+    assert sorted(row["id"] for row in landed.collect()) == list(range(200))
+    files = landed.select("day", F.col("_metadata.file_path").alias("file")).distinct().groupBy("day").count().collect()
+    assert [row["count"] for row in files] == [1] * 20
